@@ -10,3 +10,17 @@ holds the input tables (``<folder>/<table>.parquet``) and return a DataFrame.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "sinks", "streaming"]
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's Python functions to executors by value, so tasks need no install of it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

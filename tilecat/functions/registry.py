@@ -87,18 +87,31 @@ class Registry:
                 ordinal == p.ordinal, F.lit(p.name))
         return expr if expr is not None else F.lit(None).cast("string")
 
+    def _by_templates(self, make) -> Column:
+        """One branch per distinct template list, shared by every product that uses it."""
+        groups: dict[tuple[str, ...], list[int]] = {}
+        for p in self.products:
+            groups.setdefault(p.templates, []).append(p.ordinal)
+        return groups
+
     def prefixes(self, key: Column, ordinal: Column) -> Column:
         """Catalog prefixes of every template level of the product ``ordinal``."""
         expr = None
-        for p in self.products:
-            arr = template_prefixes(key, list(p.templates))
-            expr = F.when(ordinal == p.ordinal, arr) if expr is None else expr.when(ordinal == p.ordinal, arr)
+        for templates, ordinals in self._by_templates(None).items():
+            arr = template_prefixes(key, list(templates))
+            cond = ordinal.isin(*ordinals)
+            expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
         return expr if expr is not None else F.lit(None).cast("array<string>")
 
     def last_template_prefix(self, key: Column, ordinal: Column) -> Column:
         """The rendered prefix of the product's last template only."""
         expr = None
+        lasts: dict[str, list[int]] = {}
         for p in self.products:
-            val = template_prefixes(key, list(p.templates[-1:]))[0] if p.templates else F.lit(None)
-            expr = F.when(ordinal == p.ordinal, val) if expr is None else expr.when(ordinal == p.ordinal, val)
+            if p.templates:
+                lasts.setdefault(p.templates[-1], []).append(p.ordinal)
+        for template, ordinals in lasts.items():
+            val = template_prefixes(key, [template])[0]
+            cond = ordinal.isin(*ordinals)
+            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
         return expr if expr is not None else F.lit(None).cast("string")

@@ -64,10 +64,11 @@ def template_prefix(key: Column, template: str) -> Column:
     """The rendered catalog prefix of ``key`` for one template, or NULL when it does not match."""
     rx1, rp1 = compile_template(template, with_prefix=True)
     rx2, rp2 = compile_template(template, with_prefix=False)
-    return (
-        F.when(key.rlike(rx1), F.regexp_replace(key, rx1, rp1))
-        .when(key.rlike(rx2), F.regexp_replace(key, rx2, rp2))
-    )
+    # A rendered prefix is always shorter than the key (it drops the trailing '/{}'),
+    # so an unchanged result means the pattern did not match.
+    r1 = F.regexp_replace(key, rx1, rp1)
+    r2 = F.regexp_replace(key, rx2, rp2)
+    return F.when(r1 != key, r1).when(r2 != key, r2)
 
 
 def template_prefixes(key: Column, templates: list[str]) -> Column:

@@ -55,15 +55,19 @@ def product_match(keys: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def catalog_prefixes(keys: DataFrame, registry: Registry) -> DataFrame:
-    """Prefix of every template level of each key's product (catalog rule); misses get an error."""
+def catalog_prefixes(keys: DataFrame, registry: Registry, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prefix of every template level of each key's product (catalog rule); misses get an error.
+
+    Columns named in ``keep`` are carried through.
+    """
     key = F.col("key")
-    raw = keys.select("bucket", "key").withColumn("product_ordinal", registry.catalog_ordinal(key)).withColumn(
+    raw = keys.select("bucket", "key", *keep).withColumn("product_ordinal", registry.catalog_ordinal(key)).withColumn(
         "_p", registry.prefixes(key, F.col("product_ordinal")))
     bad = F.col("_p").isNull() | (F.size("_p") == 0) | F.exists("_p", lambda x: x.isNull())
     return raw.select(
         "bucket", "key", "product_ordinal",
         F.when(~bad, F.col("_p")).alias("prefixes"),
+        *keep,
         F.when(F.col("product_ordinal").isNull(), F.lit("no product matches the key"))
         .when(bad, F.lit("catalog template does not match the key"))
         .alias("error"),
@@ -111,7 +115,7 @@ def catalog_links(edges: DataFrame) -> DataFrame:
     return (
         edges.filter(F.col("kind").isin("catalog", "leaf"))
         .groupBy("kind", "prefix")
-        .agg(F.min("parent").alias("parent"), F.sort_array(F.collect_set("target")).alias("links"))
+        .agg(F.array_min(F.collect_set("parent")).alias("parent"), F.sort_array(F.collect_set("target")).alias("links"))
         .withColumn("n_links", F.size("links").cast("bigint"))
     )
 

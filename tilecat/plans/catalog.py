@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tilecat.functions.paths import base_name, item_key, parent_dir
 from tilecat.functions.registry import Registry
 from tilecat.functions.site import Site
+from tilecat.functions.times import parse_utc_literal
 from tilecat.functions.urls import encode_event_key
 from tilecat.operators import catalog as ops
 from tilecat.operators.batches import request_batches as assign_batches
@@ -169,8 +170,9 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     The stored edge table (``edge_store``, Parquet) is what earlier runs left; without one it is
     rebuilt from the inventory rows up to the cut-off.  New edges are merged into it, the touched
     catalogs are re-rendered from stored plus new links, and, when ``edge_store`` is given, the
-    merged edges are saved next to it as the new version.  ``mode='replace'`` renders touched
-    catalogs from the new links only.
+    merged edges are saved beside it (``<edge_store>_next``) as the next version.
+    ``mode='replace'`` renders touched catalogs from the new links only.  Without a cut-off the
+    start of the month of the latest inventory change is used.
     """
     if mode not in ("merge", "replace"):
         raise ValueError("mode must be 'merge' or 'replace'")
@@ -179,22 +181,19 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     if cutoff is None:
         cutoff = default_cutoff(spark, root)
     selected = ops.product_yaml_filter(inventory_scan(spark, root), reg)
-    new_rows = filter_modified_since(selected, cutoff)
-    new_edges = ops.catalog_edges(ops.catalog_prefixes(new_rows, reg))
+    keyed = cut_lineage(ops.catalog_prefixes(selected, reg, keep=("last_modified",)).withColumn(
+        "_new", F.coalesce(F.col("last_modified") > parse_utc_literal(cutoff), F.lit(False))))
+    new_edges = ops.catalog_edges(keyed.filter(F.col("_new")))
     if edge_store:
         stored = spark.read.parquet(edge_store)
     else:
-        old_rows = selected.join(new_rows.select("bucket", "key"), ["bucket", "key"], "left_anti")
-        stored = ops.catalog_edges(ops.catalog_prefixes(old_rows, reg))
+        stored = ops.catalog_edges(keyed.filter(~F.col("_new")))
     touched = new_edges.select("kind", "prefix").distinct()
     merged = new_edges if mode == "replace" else stored.unionByName(new_edges).distinct()
     if edge_store:
-        merged_all = stored.unionByName(new_edges).distinct()
-        merged_all.write.mode("overwrite").parquet(edge_store.rstrip("/") + "_next")
-    scope = merged.join(touched, ["kind", "prefix"], "left_semi")
+        stored.unionByName(new_edges).distinct().write.mode("overwrite").parquet(edge_store.rstrip("/") + "_next")
+    scope = cut_lineage(merged.join(touched, ["kind", "prefix"], "left_semi"))
     docs = _documents_from_edges(scope, products, reg, site)
-    touched_keys = touched.select(F.concat(F.col("prefix"), F.lit("/catalog.json")).alias("catalog_key"), "kind")
-    docs = docs.join(touched_keys, ["catalog_key", "kind"], "left_semi")
     if output_root:
         docs = cut_lineage(docs)
         write_tree(docs, output_root)

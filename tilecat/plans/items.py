@@ -36,9 +36,8 @@ def _good_documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_dataset_ids(spark: SparkSession, root: str) -> DataFrame:
     """Dataset ids held by two or more distinct documents."""
     docs = _good_documents(spark, root).select("id", "bucket", "key")
-    counts = docs.groupBy("id").agg(F.count_distinct("bucket", "key").alias("n_keys")).filter(F.col("n_keys") >= 2)
-    return docs.join(counts, "id", "left_semi").groupBy("id").agg(
-        F.count_distinct("bucket", "key").alias("n_keys"), F.sort_array(F.collect_list("key")).alias("keys"))
+    return docs.groupBy("id").agg(F.count(F.lit(1)).alias("n_keys"), F.sort_array(F.collect_list("key")).alias(
+        "keys")).filter(F.col("n_keys") >= 2)
 
 
 def item_footprint(spark: SparkSession, root: str) -> DataFrame:
