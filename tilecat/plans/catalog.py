@@ -17,8 +17,7 @@ from tilecat.operators import catalog as ops
 from tilecat.operators.batches import request_batches as assign_batches
 from tilecat.session import cut_lineage
 from tilecat.sinks.objects import write_objects
-from tilecat.sources.inventory import (DEFAULT_BUCKET, filter_modified_since, inventory_scan,
-                                       key_list_scan)
+from tilecat.sources.inventory import DEFAULT_BUCKET, inventory_scan, key_list_scan
 from tilecat.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -154,7 +153,7 @@ def touched_catalogs(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     products, reg = _registry(spark, root)
     if cutoff is None:
         cutoff = default_cutoff(spark, root)
-    new_rows = filter_modified_since(ops.product_yaml_filter(inventory_scan(spark, root), reg), cutoff)
+    new_rows = ops.product_yaml_filter(inventory_scan(spark, root, modified_after=cutoff), reg)
     edges = ops.key_edges(ops.catalog_prefixes(new_rows, reg))
     return (
         edges.select("kind", "prefix", "key").distinct()
@@ -417,7 +416,8 @@ def catalog_backfill_messages(spark: SparkSession, root: str, list_name: str | N
             (F.col("list_name") == list_name) & F.endswith("key", F.lit(".yaml"))).select(
             F.lit(bucket).alias("bucket"), "key")
     else:
-        keys = filter_modified_since(product_yaml_filter(spark, root), cutoff).filter(
+        _, reg = _registry(spark, root)
+        keys = ops.product_yaml_filter(inventory_scan(spark, root, modified_after=cutoff), reg).filter(
             F.col("bucket") == bucket).select("bucket", "key")
     keys = keys.distinct()
     msgs = assign_batches(keys, 10).join(encode_bodies(keys), ["bucket", "key"]).select(

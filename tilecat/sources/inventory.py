@@ -30,9 +30,16 @@ def scan_inventory(inventory: DataFrame) -> DataFrame:
     )
 
 
-def inventory_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed inventory rows with decoded keys."""
-    return scan_inventory(read_table(spark, root, "bucket_inventory"))
+def inventory_scan(spark: SparkSession, root: str, modified_after=None) -> DataFrame:
+    """Typed inventory rows with decoded keys.
+
+    ``modified_after`` keeps objects modified strictly after that time; it is applied to the
+    listing rows before de-duplication (copies are identical), so it reaches the Parquet scan.
+    """
+    rows = read_table(spark, root, "bucket_inventory")
+    if modified_after is not None:
+        rows = rows.filter(F.col("last_modified") > parse_utc_literal(modified_after))
+    return scan_inventory(rows)
 
 
 def filter_modified_since(rows: DataFrame, cutoff=None) -> DataFrame:
@@ -43,8 +50,8 @@ def filter_modified_since(rows: DataFrame, cutoff=None) -> DataFrame:
 
 
 def modified_since(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Inventory objects modified strictly after ``cutoff``."""
-    return filter_modified_since(inventory_scan(spark, root), cutoff).select("bucket", "key", "last_modified")
+    """Inventory objects modified strictly after ``cutoff``; without a cut-off, all of them."""
+    return inventory_scan(spark, root, modified_after=cutoff).select("bucket", "key", "last_modified")
 
 
 def _trim_outer(col):
