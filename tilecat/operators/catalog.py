@@ -110,24 +110,25 @@ def catalog_edges(prefixes: DataFrame) -> DataFrame:
     return key_edges(prefixes).select("kind", "prefix", "parent", "target").distinct()
 
 
-def catalog_links(edges: DataFrame) -> DataFrame:
+def catalog_groups(edges: DataFrame) -> DataFrame:
+    """Every catalog of the tree with its distinct links and parents: the tree's one shuffle."""
+    return edges.groupBy("kind", "prefix").agg(
+        F.sort_array(F.collect_set("parent")).alias("parents"), F.sort_array(F.collect_set("target")).alias("links"))
+
+
+def catalog_links(edges: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Distinct links of every mid-level and leaf catalog; parent is the smallest when several."""
-    return (
-        edges.filter(F.col("kind").isin("catalog", "leaf"))
-        .groupBy("kind", "prefix")
-        .agg(F.array_min(F.collect_set("parent")).alias("parent"), F.sort_array(F.collect_set("target")).alias("links"))
-        .withColumn("n_links", F.size("links").cast("bigint"))
-    )
+    g = groups if groups is not None else catalog_groups(edges.filter(F.col("kind").isin("catalog", "leaf")))
+    return g.filter(F.col("kind").isin("catalog", "leaf")).select(
+        "kind", "prefix", F.element_at("parents", 1).alias("parent"), "links",
+        F.size("links").cast("bigint").alias("n_links"))
 
 
-def collection_children(edges: DataFrame) -> DataFrame:
+def collection_children(edges: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Distinct top-level catalogs under each collection."""
-    return (
-        edges.filter(F.col("kind") == "collection")
-        .groupBy("prefix")
-        .agg(F.sort_array(F.collect_set("target")).alias("children"))
-        .withColumn("n_children", F.size("children").cast("bigint"))
-    )
+    g = groups if groups is not None else catalog_groups(edges.filter(F.col("kind") == "collection"))
+    return g.filter(F.col("kind") == "collection").select(
+        "prefix", F.col("links").alias("children"), F.size("links").cast("bigint").alias("n_children"))
 
 
 def catalog_parent_conflicts(edges: DataFrame) -> DataFrame:

@@ -75,9 +75,10 @@ ITEM_COLUMNS = ["item_key", "id", "datetime", "product_type", "bbox", "coordinat
                 "assets", "body"]
 
 
-def build_items(decoded: DataFrame, site: Site, parent_key: Column, item_key: Column) -> DataFrame:
-    """Items of decoded documents.  ``decoded`` carries the document columns plus the key's
-    parent catalog key (``parent_key``) and item key expressions."""
+def build_items(decoded: DataFrame, site: Site, parent_key: Column, item_key: Column,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Items of decoded documents, given expressions for each key's parent catalog key and
+    item key.  Columns named in ``keep`` are carried through."""
     g = F.col("geo_ref_points")
     corners = F.array(F.array(F.element_at(g, 1), F.element_at(g, 2), F.element_at(g, 4), F.element_at(g, 3),
                               F.element_at(g, 1)))
@@ -104,7 +105,7 @@ def build_items(decoded: DataFrame, site: Site, parent_key: Column, item_key: Co
     df = df.withColumn("_error", error)
     ok = F.col("_error").isNull()
     df = df.select(
-        "bucket", "key",
+        "bucket", "key", *keep,
         F.when(ok, F.lit("converted")).otherwise(F.lit("error")).alias("status"),
         F.col("_error").alias("error"),
         F.when(ok, F.col("_item_key")).alias("item_key"),

@@ -89,8 +89,9 @@ def collection_documents(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- tree
 
 def _documents_from_edges(edges: DataFrame, products: DataFrame, reg: Registry, site: Site) -> DataFrame:
-    catalogs = ops.catalog_documents(ops.catalog_links(edges), products, reg, site)
-    collections = ops.collection_documents(ops.collection_children(edges), products, reg, site)
+    groups = ops.catalog_groups(edges)
+    catalogs = ops.catalog_documents(ops.catalog_links(edges, groups), products, reg, site)
+    collections = ops.collection_documents(ops.collection_children(edges, groups), products, reg, site)
     return ops.tree_documents(collections, catalogs)
 
 

@@ -14,10 +14,11 @@ from tilecat.operators import items as ops
 from tilecat.operators.catalog import dataset_key_test
 from tilecat.operators.percentiles import nearest_rank
 from tilecat.plans.catalog import parent_key_expr
-from tilecat.session import cut_lineage
+from tilecat.session import cut_lineage, spread
 from tilecat.sinks.objects import write_objects
 from tilecat.sources.dataset_docs import decode_documents, distinct_documents
 from tilecat.sources.events import decode_events
+from tilecat.sources.reports import utc_date
 from tilecat.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -69,11 +70,12 @@ def item_assets(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- items
 
-def items_of_documents(docs: DataFrame, registry: Registry, site: Site) -> DataFrame:
-    """STAC items of distinct ``(bucket, key, body)`` dataset documents."""
-    decoded = decode_documents(docs)
+def items_of_documents(docs: DataFrame, registry: Registry, site: Site, keep: tuple[str, ...] = ()) -> DataFrame:
+    """STAC items of distinct ``(bucket, key, body)`` dataset documents (NULL body: not found)."""
+    decoded = decode_documents(docs, keep)
     ordinal = registry.item_ordinal(F.col("key"))
-    return ops.build_items(decoded, site, parent_key_expr(registry, F.col("key"), ordinal), item_key(F.col("key")))
+    return ops.build_items(decoded, site, parent_key_expr(registry, F.col("key"), ordinal), item_key(F.col("key")),
+                           keep)
 
 
 def write_items(items: DataFrame, output_root: str | None, error_root: str | None) -> None:
@@ -130,17 +132,13 @@ def event_document_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def items_of_events(records: DataFrame, docs: DataFrame, registry: Registry, site: Site) -> DataFrame:
-    """Items of the distinct dataset keys announced by ``records``; missing documents are errors."""
-    keys = announced_dataset_keys(records, registry)
-    found = distinct_documents(docs).join(keys.select("bucket", "key"), ["bucket", "key"], "left_semi")
-    items = items_of_documents(found, registry, site)
-    missing = keys.join(found.select("bucket", "key"), ["bucket", "key"], "left_anti")
-    nulls = {c: F.lit(None).cast(t) for c, t in items.dtypes if c not in ("bucket", "key", "status", "error")}
-    missing_rows = missing.select("bucket", "key", F.lit("error").alias("status"),
-                                  F.lit("dataset document not found").alias("error"),
-                                  *[v.alias(c) for c, v in nulls.items()])
-    return items.unionByName(missing_rows.select(*items.columns)).join(
-        keys.select("bucket", "key", "deliveries", "first_seen", "last_seen"), ["bucket", "key"])
+    """Items of the distinct dataset keys announced by ``records``; missing documents are errors.
+
+    The announced keys meet the documents in one left join on (bucket, key).
+    """
+    keys = spread(announced_dataset_keys(records, registry), "bucket", "key")
+    joined = keys.join(distinct_documents(docs), ["bucket", "key"], "left")
+    return items_of_documents(joined, registry, site, keep=("deliveries", "first_seen", "last_seen"))
 
 
 def stac_items_from_events(spark: SparkSession, root: str, output_root: str | None = None,
@@ -206,7 +204,7 @@ def event_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per month of sending: message count, exact p50/p95 arrival lag, maximum lag and late count."""
     ev = read_table(spark, root, "object_events").filter(F.col("receive_count") == 1).distinct()
     lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
-    rows = ev.select(F.trunc(F.col("sent_at").cast("date"), "month").alias("month"), lag.alias("lag"))
+    rows = ev.select(F.trunc(utc_date(F.col("sent_at")), "month").alias("month"), lag.alias("lag"))
     rows = cut_lineage(rows)
     summary = rows.groupBy("month").agg(F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag"),
                                         F.count(F.when(F.col("lag") > 3600, 1)).alias("late"))

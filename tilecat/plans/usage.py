@@ -48,8 +48,13 @@ def completed_months(spark: SparkSession, root: str) -> DataFrame:
     return months_of(newest_good_snapshots(read_table(spark, root, "access_reports")))
 
 
+def _kept_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Newest good report pages, materialised once: the month check and the flattening both read them."""
+    return cut_lineage(newest_good_snapshots(read_table(spark, root, "access_reports")))
+
+
 def _monthly(spark: SparkSession, root: str) -> DataFrame:
-    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
+    pages = _kept_pages(spark, root)
     return ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months_of(pages))
 
 
@@ -123,9 +128,8 @@ def usage_monthly_report(spark: SparkSession, root: str, csv_path: str | None =
     full under a temporary name before it appears at ``csv_path``.  A one-space value is kept
     as written.  Fails with a clear error when fewer than two months exist.
     """
-    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
+    pages = _kept_pages(spark, root)
     if archive_root:
-        pages = cut_lineage(pages)
         (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period_kind", "period").parquet(archive_root))
     monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months_of(pages))
@@ -151,7 +155,7 @@ def usage_by_product_month(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_month_over_month(spark: SparkSession, root: str) -> DataFrame:
     """Each product's monthly hits beside the previous completed month's hits and the change."""
-    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
+    pages = _kept_pages(spark, root)
     months = cut_lineage(months_of(pages))
     prev = months.select("month", F.lag("month").over(Window.orderBy("month")).alias("prev_month"))
     monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months).withColumn(

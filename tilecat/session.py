@@ -60,6 +60,20 @@ def local_path(path: str) -> str:
     return path
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python stages: the shuffle partition setting, at least two per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into :func:`task_count` partitions.
+
+    An explicit partition count is kept by adaptive execution, so a later Python stage runs on
+    every core instead of on a few coalesced partitions.
+    """
+    return df.repartition(task_count(df.sparkSession), *cols)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the row count; larger sides are shuffled."""
     n = df.limit(limit + 1).count()

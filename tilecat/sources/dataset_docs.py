@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilecat.session import spread
 from tilecat.sources.tables import read_table
 
 DECODED_SCHEMA = (
@@ -91,7 +92,7 @@ def decode_document(body: str | None) -> dict:
     import yaml
 
     if body is None:
-        return {"error": "empty document"}
+        return {"error": "dataset document not found"}
     try:
         doc = yaml.load(body, Loader=_loader())
     except yaml.YAMLError as exc:
@@ -118,10 +119,15 @@ def decode_document(body: str | None) -> dict:
         rec["bands"] = {
             _text(k): (_text(v["path"]) if isinstance(v, dict) and v.get("path") is not None else None)
             for k, v in bands.items()}
+        # valid_data is optional: a malformed one is dropped (the corners are used) rather than
+        # failing the document.
         vd = proj.get("valid_data") if isinstance(proj, dict) else None
         rec["valid_data"] = None
         if isinstance(vd, dict) and vd.get("coordinates") is not None:
-            rec["valid_data"] = _rings(vd["coordinates"])
+            try:
+                rec["valid_data"] = _rings(vd["coordinates"])
+            except _Missing:
+                rec["valid_data"] = None
         rec["error"] = None
         return rec
     except _Missing as exc:
@@ -133,15 +139,23 @@ def yaml_to_json(bodies: pd.Series) -> pd.Series:
     return bodies.map(lambda b: json.dumps(decode_document(b), separators=(",", ":")))
 
 
-def decode_documents(docs: DataFrame) -> DataFrame:
-    """``(bucket, key, body)`` rows to typed columns; failures keep their row with an error."""
+def decode_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(bucket, key, body)`` rows to typed columns; failures keep their row with an error.
+
+    A NULL body (no document) gives the error 'dataset document not found'.  Columns named in
+    ``keep`` are carried through.
+    """
     parsed = docs.withColumn("_rec", F.from_json(yaml_to_json(F.col("body")), DECODED_SCHEMA))
-    return parsed.select("bucket", "key", "_rec.*")
+    return parsed.select("bucket", "key", *keep, "_rec.*")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per (bucket, key); repeated rows are copies."""
-    return docs.dropDuplicates(["bucket", "key"])
+    """One row per (bucket, key); repeated rows are copies.
+
+    The de-duplicating shuffle gets an explicit partition count so the YAML decoding that
+    follows runs on every core.
+    """
+    return spread(docs, "bucket", "key").dropDuplicates(["bucket", "key"])
 
 
 def dataset_yaml_scan(spark: SparkSession, root: str) -> DataFrame:
