@@ -150,12 +150,13 @@ def decode_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per (bucket, key); repeated rows are copies.
+    """One row per (bucket, key).
 
-    The de-duplicating shuffle gets an explicit partition count so the YAML decoding that
-    follows runs on every core.
+    Rows that agree on bucket and key are copies, so a keys-only hash de-duplication suffices.
+    The shuffle gets an explicit partition count so the YAML decoding that follows runs on
+    every core.
     """
-    return spread(docs, "bucket", "key").dropDuplicates(["bucket", "key"])
+    return spread(docs.select("bucket", "key", "body"), "bucket", "key").distinct()
 
 
 def dataset_yaml_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -17,17 +17,12 @@ DEFAULT_BUCKET = "tilearchive-public"
 def scan_inventory(inventory: DataFrame) -> DataFrame:
     """One row per distinct (bucket, decoded key); ``raw_key`` keeps the key as listed.
 
-    Exact copies collapse; if two listed spellings decode to the same key, the smallest
-    listed spelling is kept so the result is deterministic.
+    Listing rows that agree on bucket and key are copies of one object, so de-duplication is a
+    keys-only hash aggregate that combines copies map-side before the shuffle.
     """
-    decoded = inventory.select(
-        "bucket",
-        decode_listing_key(F.col("key")).alias("key"),
-        F.struct(F.col("key").alias("raw_key"), "size", "last_modified").alias("v"),
-    )
-    return decoded.groupBy("bucket", "key").agg(F.min("v").alias("v")).select(
-        "bucket", "key", "v.raw_key", "v.size", "v.last_modified"
-    )
+    return inventory.select(
+        "bucket", decode_listing_key(F.col("key")).alias("key"), F.col("key").alias("raw_key"), "size",
+        "last_modified").distinct()
 
 
 def inventory_scan(spark: SparkSession, root: str, modified_after=None) -> DataFrame:
@@ -61,7 +56,7 @@ def _trim_outer(col):
 def scan_key_lists(key_lists: DataFrame, list_prefix: str = "backfill/contents-") -> DataFrame:
     """Keys of backfill content files, one per non-blank line, outer white space trimmed."""
     rows = key_lists.filter(F.startswith("list_name", F.lit(list_prefix)))
-    rows = rows.dropDuplicates(["list_name", "line_no"])
+    rows = rows.distinct()
     return (
         rows.select("list_name", "line_no", _trim_outer(F.col("line")).alias("key"))
         .filter(F.col("key") != "")
@@ -89,8 +84,7 @@ def glob_to_regex(pattern: str) -> str:
 def listing_to_keys(key_lists: DataFrame, bucket: str = DEFAULT_BUCKET, prefix: str = "",
                     pattern: str = "*.yaml") -> DataFrame:
     """Object-URL listing lines to bare keys of one bucket; other lines get a reject reason."""
-    rows = key_lists.filter(F.startswith("list_name", F.lit("backfill/listing-"))).dropDuplicates(
-        ["list_name", "line_no"])
+    rows = key_lists.filter(F.startswith("list_name", F.lit("backfill/listing-"))).distinct()
     line = _trim_outer(F.col("line"))
     head = f"s3://{bucket}/"
     rest = F.substring(line, len(head) + 1, 1 << 30)

@@ -16,7 +16,7 @@ def newest_good_snapshots(reports: DataFrame) -> DataFrame:
     A snapshot is the pages sharing ``report_key`` and ``fetched_at``; it is good when all of
     its pages have status 200.  Older or failed snapshots never change the result.
     """
-    pages = reports.dropDuplicates(["report_key", "fetched_at", "page_id"])
+    pages = reports.distinct()
     snaps = pages.groupBy("report_key", "fetched_at").agg(
         F.min((F.col("http_status") == 200).cast("int")).alias("_good"))
     newest = snaps.filter(F.col("_good") == 1).groupBy("report_key").agg(F.max("fetched_at").alias("fetched_at"))

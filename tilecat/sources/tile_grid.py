@@ -17,7 +17,7 @@ def scan_grid(grid: DataFrame) -> DataFrame:
     The name is the ``label`` property, else ``MGRS``; features with neither get an error.
     """
     rank = F.when(F.col("grid_name") == GRID_ORDER[0], 0).when(F.col("grid_name") == GRID_ORDER[1], 1).otherwise(2)
-    rows = grid.dropDuplicates(["grid_name", "feature_no"]).withColumn("_rank", rank)
+    rows = grid.distinct().withColumn("_rank", rank)
     local = F.row_number().over(Window.partitionBy("_rank").orderBy("feature_no")) - 1
     rows = rows.withColumn("_local", local)
     sizes = rows.groupBy("_rank").agg(F.count(F.lit(1)).alias("_n"))
