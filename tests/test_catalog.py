@@ -185,3 +185,22 @@ def test_root_paths_reach_root_or_stop(spark, sf001):
     for r in rows:
         assert r.depth == len(r.path) - 1
         assert r.reaches_root == (r.path[-1] == "https://data.tilearchive.example/catalog.json")
+
+
+def test_outdated_items_finds_items_older_than_yaml(spark, tmp_root):
+    from tests.helpers import products_df
+    from tilecat.sources.tables import SCHEMAS
+
+    root = os.path.join(tmp_root, "tables")
+    products_df(spark, [(0, "p", "prod/v1", ["x_{x}"])]).write.parquet(os.path.join(root, "products.parquet"))
+    spark.createDataFrame([(SITE.domain, SITE.root_catalog, SITE.homepage, SITE.contact_name,
+                            (SITE.license_name, SITE.license_short_name, SITE.copyright), ([1.0], [None]))],
+                          SCHEMAS["site_config"]).write.parquet(os.path.join(root, "site_config.parquet"))
+    t1, t2 = dt.datetime(2020, 1, 1, tzinfo=UTC), dt.datetime(2021, 1, 1, tzinfo=UTC)
+    inventory_df(spark, [("prod/v1/x_1/a.yaml", t2), ("prod/v1/x_1/a_STAC.json", t1),
+                         ("prod/v1/x_1/b.yaml", t1), ("prod/v1/x_1/b_STAC.json", t2)]).write.parquet(
+        os.path.join(root, "bucket_inventory.parquet"))
+    rows = plans.outdated_items(spark, root).collect()
+    assert [(r.key, r.item_key) for r in rows] == [("prod/v1/x_1/a.yaml", "prod/v1/x_1/a_STAC.json")]
+    growth = {(r.month.year, r.objects) for r in plans.inventory_growth(spark, root).collect()}
+    assert growth == {(2020, 2), (2021, 2)}

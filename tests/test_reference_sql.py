@@ -28,6 +28,8 @@ JOBS = {
     "orphan_items": catalog.orphan_items,
     "stale_catalog_select": catalog.stale_catalog_select,
     "inventory_product_summary": catalog.inventory_product_summary,
+    "outdated_items": catalog.outdated_items,
+    "inventory_growth": catalog.inventory_growth,
     "event_encode": catalog.event_encode,
     "event_decode": items.event_decode,
     "event_latency_stats": items.event_latency_stats,

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilecat.session import broadcast_if_small
+
 #: Keys per shard the batch numbering aims for.
 KEYS_PER_SHARD = 2_000_000
 
@@ -35,7 +37,7 @@ def request_batches(keys: DataFrame, batch_size: int, shards: int | None = None)
     order = Window.orderBy("bucket", "_shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_nb").over(order), F.lit(0))).select(
         "bucket", "_shard", "_offset")
-    return df.join(F.broadcast(offsets), ["bucket", "_shard"]).select(
+    return df.join(broadcast_if_small(offsets), ["bucket", "_shard"]).select(
         "bucket", "key",
         (F.col("_offset") + F.floor(F.col("_rn") / batch_size)).cast("bigint").alias("batch_no"),
         (F.col("_rn") % batch_size).cast("int").alias("position"),

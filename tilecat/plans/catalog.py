@@ -449,3 +449,29 @@ def write_queue_batches(msgs: DataFrame, queue_dir: str, run_id: str | None = No
     if result["failed"]:
         LOG.warning("%d message batches could not be queued", result["failed"])
     return result
+
+
+# ---------------------------------------------------------------- maintenance reports
+
+def outdated_items(spark: SparkSession, root: str) -> DataFrame:
+    """STAC items older than their dataset YAML in the same bucket: candidates for regeneration."""
+    inv = inventory_scan(spark, root)
+    paths = item_paths(spark, root).select("bucket", "key", "item_key")
+    yaml = inv.select("bucket", "key", F.col("last_modified").alias("yaml_modified"))
+    item = inv.select("bucket", F.col("key").alias("item_key"), F.col("last_modified").alias("item_modified"))
+    return paths.join(yaml, ["bucket", "key"]).join(item, ["bucket", "item_key"]).filter(
+        F.col("yaml_modified") > F.col("item_modified")).select(
+        "bucket", "key", "item_key", "yaml_modified", "item_modified")
+
+
+def inventory_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes per bucket, product and month of last modification (UTC)."""
+    from tilecat.sources.reports import utc_date
+
+    _, reg = _registry(spark, root)
+    inv = inventory_scan(spark, root)
+    return inv.select(
+        "bucket", reg.name_of(reg.item_ordinal(F.col("key"))).alias("product"),
+        F.trunc(utc_date(F.col("last_modified")), "month").alias("month"), "size",
+    ).groupBy("bucket", "product", "month").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("size").cast("bigint").alias("bytes"))
