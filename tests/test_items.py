@@ -248,3 +248,22 @@ def test_latency_and_dead_letters_on_tables(spark, sf001):
     dead = plans.stac_dead_letters(spark, sf001).collect()
     assert all(r.dead == (r.attempts >= 5) for r in dead)
     assert not math.isnan(sum(r.messages for r in stats))
+
+
+def test_stream_dead_letters_equal_batch(spark, tmp_root):
+    from tilecat.plans.items import dead_letters
+    from tilecat.streaming.item_stream import stream_dead_letters
+
+    root, msgs = _stream_inputs(spark, tmp_root)
+    queue, state = os.path.join(tmp_root, "queue"), os.path.join(tmp_root, "state")
+    _write_queue(spark, queue, msgs, 0)
+    start_item_stream(spark, queue + "/*", root, state).awaitTermination()
+    _, reg = registry(spark, [(0, "fc", "test-prefix/dir", ["x_{x}", "x_{x}/y_{y}"])])
+    messages = _messages(spark, msgs)
+    records = decode_events(messages)
+    items = items_of_events(records, spark.read.parquet(os.path.join(root, "dataset_docs.parquet")), reg, SITE)
+    batch = dead_letters(messages, records, items)
+    cols = batch.columns
+    assert sorted(map(tuple, stream_dead_letters(spark, state).select(*cols).collect())) == sorted(
+        map(tuple, batch.collect()))
+    assert {r.message_id: r.dead for r in batch.collect()} == {"bad": True, "m5": False, "m11": False}

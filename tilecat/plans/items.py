@@ -183,11 +183,15 @@ def dead_letters(messages: DataFrame, records: DataFrame, items: DataFrame, max_
     errors = items.filter(F.col("status") == "error").select("bucket", "key")
     failing = records.filter(F.col("reason") == "malformed").select("message_id").unionByName(
         records.join(errors, ["bucket", "key"], "left_semi").select("message_id")).distinct()
-    return messages.join(failing, "message_id", "left_semi").groupBy("message_id").agg(
+    rows = messages.join(failing, "message_id", "left_semi")
+    stats = rows.groupBy("message_id").agg(
         F.max("receive_count").alias("attempts"), F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"), F.min("body").alias("body"),
-    ).select("message_id", F.col("attempts").cast("int"), (F.col("attempts") >= max_deliveries).alias("dead"),
-             "first_received_at", "last_received_at", "body")
+        F.max("received_at").alias("last_received_at"))
+    # Redeliveries repeat the same body, so one distinct (message_id, body) row per message.
+    bodies = rows.select("message_id", "body").distinct()
+    return stats.join(bodies, "message_id").select(
+        "message_id", F.col("attempts").cast("int"), (F.col("attempts") >= max_deliveries).alias("dead"),
+        "first_received_at", "last_received_at", "body")
 
 
 def stac_dead_letters(spark: SparkSession, root: str, max_deliveries: int = 5) -> DataFrame:

@@ -172,8 +172,9 @@ def usage_month_over_month(spark: SparkSession, root: str) -> DataFrame:
 def tile_usage_totals(spark: SparkSession, root: str) -> DataFrame:
     """Downloads per grid tile over all completed months, with the tile centroid."""
     geo = _geolocated(spark, root, _monthly(spark, root)).filter(F.col("matched"))
-    return geo.groupBy("spatial_id").agg(
-        F.min("lat").alias("lat"), F.min("lon").alias("lon"), F.count_distinct("folder").alias("files"),
+    # Every matched row of a tile carries that tile's centroid, so lat and lon group with it.
+    return geo.groupBy("spatial_id", "lat", "lon").agg(
+        F.count_distinct("folder").alias("files"),
         F.count_distinct("month").alias("months"), F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"))
 
 

@@ -2,7 +2,7 @@
 
 Each merge reads the current version, combines it with the batch's converted items and writes
 the next version beside it; a ledger of applied batch ids makes a repeated merge a no-op.
-Combining is order-free (min, max, sum, and a deterministic pick of the item columns), so
+Combining is order-free (min, max, sum, and the item columns of the latest announcement), so
 any split of the events into batches, in any order, gives the same table.  Error records are
 never merged, so they cannot delete a row.
 """
@@ -74,7 +74,8 @@ def merge_items(spark: SparkSession, table_root: str, updates: DataFrame, batch_
         return store.current()
     combined = store.current().unionByName(updates.select(*TABLE_COLUMNS))
     merged = combined.groupBy("bucket", "item_key").agg(
-        F.max(F.struct("key", "id", "datetime", "parent_href", "body")).alias("_item"),
+        F.max_by(F.struct("key", "id", "datetime", "parent_href", "body"),
+                 F.struct("last_seen", "body")).alias("_item"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.sum("deliveries").alias("deliveries"),
     ).select("bucket", "item_key", "_item.key", "_item.id", "_item.datetime", "_item.parent_href",
