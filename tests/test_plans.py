@@ -31,3 +31,13 @@ def test_cut_off_filter_is_pushed_to_the_scan(spark, sf001):
 def test_monitoring_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(monitoring.invocation_durations(spark, sf001))
     assert "invoked_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_global_positions_are_consecutive_in_order(spark):
+    from tilecat.operators.ordering import global_positions
+
+    df = spark.createDataFrame([(i % 7, (i * 37) % 101) for i in range(300)], "a int, b int").repartition(5)
+    rows = global_positions(df, ["a", "b"]).collect()
+    ordered = sorted(rows, key=lambda r: r.position)
+    assert [r.position for r in ordered] == list(range(300))
+    assert [(r.a, r.b) for r in ordered] == sorted((r.a, r.b) for r in rows)
