@@ -89,7 +89,8 @@ def collection_documents(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- tree
 
 def _documents_from_edges(edges: DataFrame, products: DataFrame, reg: Registry, site: Site) -> DataFrame:
-    groups = ops.catalog_groups(edges)
+    # Both document kinds read the one aggregation; materialised, it is computed once.
+    groups = cut_lineage(ops.catalog_groups(edges))
     catalogs = ops.catalog_documents(ops.catalog_links(edges, groups), products, reg, site)
     collections = ops.collection_documents(ops.collection_children(edges, groups), products, reg, site)
     return ops.tree_documents(collections, catalogs)
