@@ -267,3 +267,18 @@ def test_stream_dead_letters_equal_batch(spark, tmp_root):
     assert sorted(map(tuple, stream_dead_letters(spark, state).select(*cols).collect())) == sorted(
         map(tuple, batch.collect()))
     assert {r.message_id: r.dead for r in batch.collect()} == {"bad": True, "m5": False, "m11": False}
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_root):
+    from tilecat.streaming.item_stream import StreamState, process_batch
+
+    root, msgs = _stream_inputs(spark, tmp_root)
+    _, reg = registry(spark, [(0, "fc", "test-prefix/dir", ["x_{x}", "x_{x}/y_{y}"])])
+    docs = spark.read.parquet(os.path.join(root, "dataset_docs.parquet"))
+    state = StreamState(os.path.join(tmp_root, "state"))
+    batch = _messages(spark, msgs)
+    first = process_batch(batch, 7, docs, reg, SITE, state, os.path.join(tmp_root, "items"), 5)
+    again = process_batch(batch, 7, docs, reg, SITE, state, os.path.join(tmp_root, "items"), 5)
+    assert first == again
+    assert spark.read.parquet(state.table("records")).count() == decode_events(batch).count()
+    assert stream_items(spark, state.root).count() == spark.read.parquet(state.table("results")).count()

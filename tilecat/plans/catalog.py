@@ -131,8 +131,8 @@ def catalog_tree_full(spark: SparkSession, root: str, output_root: str | None =
     docs = _documents_from_edges(edges, products, reg, site)
     if error_root:
         prefixes.filter(F.col("error").isNotNull()).select("bucket", "key", "error").write.mode(
-            "overwrite").parquet(f"{error_root}/template_errors")
-        ops.catalog_parent_conflicts(edges).write.mode("overwrite").parquet(f"{error_root}/parent_conflicts")
+            "errorifexists").parquet(f"{error_root}/template_errors")
+        ops.catalog_parent_conflicts(edges).write.mode("errorifexists").parquet(f"{error_root}/parent_conflicts")
     if output_root:
         docs = cut_lineage(docs)
         result = write_tree(docs, output_root, f"{error_root}/write_errors" if error_root else None)
@@ -192,7 +192,7 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     touched = new_edges.select("kind", "prefix").distinct()
     merged = new_edges if mode == "replace" else stored.unionByName(new_edges).distinct()
     if edge_store:
-        stored.unionByName(new_edges).distinct().write.mode("overwrite").parquet(edge_store.rstrip("/") + "_next")
+        stored.unionByName(new_edges).distinct().write.mode("errorifexists").parquet(edge_store.rstrip("/") + "_next")
     scope = cut_lineage(merged.join(touched, ["kind", "prefix"], "left_semi"))
     docs = _documents_from_edges(scope, products, reg, site)
     if output_root:

@@ -101,7 +101,7 @@ def stac_items_from_corpus(spark: SparkSession, root: str, output_root: str | No
     site = Site.load(spark, root)
     docs = distinct_documents(read_table(spark, root, "dataset_docs")).filter(dataset_key_test(F.col("key"), registry))
     if decoded_path:
-        decode_documents(docs).write.mode("overwrite").parquet(decoded_path)
+        decode_documents(docs).write.mode("errorifexists").parquet(decoded_path)
     items = items_of_documents(docs, registry, site)
     if output_root or error_root:
         items = cut_lineage(items)

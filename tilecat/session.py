@@ -74,6 +74,12 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *cols)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the row count; larger sides are shuffled."""
     n = df.limit(limit + 1).count()

@@ -21,7 +21,11 @@ def _csv_line(fields: list[str]) -> str:
 
 
 def publish_single_csv(df: DataFrame, target: str, header: list[str], parts_dir: str) -> str:
-    """Write ``df`` as one CSV at ``target`` (header once, rows in order); returns ``target``."""
+    """Write ``df`` as one CSV at ``target`` (header once, rows in order); returns ``target``.
+
+    ``target`` must not exist yet; ``parts_dir`` is a fresh folder for the intermediate parts,
+    which are removed once the file is complete.
+    """
     (df.write.mode("errorifexists").option("header", "false").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "").csv(parts_dir))
     spark = df.sparkSession
@@ -29,6 +33,8 @@ def publish_single_csv(df: DataFrame, target: str, header: list[str], parts_dir:
     conf = spark._jsc.hadoopConfiguration()
     parts_path = jvm.org.apache.hadoop.fs.Path(parts_dir)
     fs = parts_path.getFileSystem(conf)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(target)):
+        raise FileExistsError(f"{target} already exists")
     names = sorted(st.getPath().getName() for st in fs.listStatus(parts_path)
                    if st.getPath().getName().startswith("part-"))
     tmp = jvm.org.apache.hadoop.fs.Path(target + ".inprogress")
@@ -45,8 +51,7 @@ def publish_single_csv(df: DataFrame, target: str, header: list[str], parts_dir:
     finally:
         out.close()
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(tmp, dst)
+    if not fs.rename(tmp, dst):
+        raise OSError(f"could not publish {target}")
     fs.delete(parts_path, True)
     return target

@@ -109,5 +109,5 @@ def wms_layer_scan(spark: SparkSession, root: str, rejects_path: str | None = No
     """
     layers, rejects = scan_layers(read_table(spark, root, "capabilities"))
     if rejects_path:
-        rejects.write.mode("overwrite").parquet(rejects_path)
+        rejects.write.mode("errorifexists").parquet(rejects_path)
     return layers.select(*SCAN_COLUMNS)
