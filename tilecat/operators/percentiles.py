@@ -41,5 +41,5 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str, quantiles
 
 
 def ceil_rank(q: float, n: int) -> int:
-    """Reference nearest rank, used by tests."""
+    """The nearest rank ceil(q * n), at least 1, for checking results."""
     return max(1, math.ceil(q * n - 1e-9))
