@@ -302,14 +302,20 @@ def item_parent(spark: SparkSession, root: str) -> DataFrame:
                        F.when(pk.isNull(), F.lit("catalog template does not match the key")).alias("error"))
 
 
+def _dataset_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Inventory rows and its dataset keys with their item keys and modification times."""
+    _, reg = _registry(spark, root)
+    inv = inventory_scan(spark, root)
+    datasets = inv.filter(ops.dataset_key_test(F.col("key"), reg)).select(
+        "bucket", "key", item_key(F.col("key")).alias("item_key"), "last_modified")
+    return inv, datasets
+
+
 def unconverted_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Dataset YAML objects whose STAC item is not in the same bucket: backfill candidates."""
-    inv = inventory_scan(spark, root)
-    paths = item_paths(spark, root).select("bucket", "key", "item_key")
+    inv, datasets = _dataset_rows(spark, root)
     held = inv.select("bucket", F.col("key").alias("item_key"))
-    missing = paths.join(held, ["bucket", "item_key"], "left_anti")
-    return missing.join(inv.select("bucket", "key", "last_modified"), ["bucket", "key"]).select(
-        "bucket", "key", "item_key", "last_modified")
+    return datasets.join(held, ["bucket", "item_key"], "left_anti").select("bucket", "key", "item_key", "last_modified")
 
 
 def orphan_items(spark: SparkSession, root: str) -> DataFrame:
@@ -456,11 +462,9 @@ def write_queue_batches(msgs: DataFrame, queue_dir: str, run_id: str | None = No
 
 def outdated_items(spark: SparkSession, root: str) -> DataFrame:
     """STAC items older than their dataset YAML in the same bucket: candidates for regeneration."""
-    inv = inventory_scan(spark, root)
-    paths = item_paths(spark, root).select("bucket", "key", "item_key")
-    yaml = inv.select("bucket", "key", F.col("last_modified").alias("yaml_modified"))
-    item = inv.select("bucket", F.col("key").alias("item_key"), F.col("last_modified").alias("item_modified"))
-    return paths.join(yaml, ["bucket", "key"]).join(item, ["bucket", "item_key"]).filter(
+    inv, datasets = _dataset_rows(spark, root)
+    items = inv.select("bucket", F.col("key").alias("item_key"), F.col("last_modified").alias("item_modified"))
+    return datasets.withColumnRenamed("last_modified", "yaml_modified").join(items, ["bucket", "item_key"]).filter(
         F.col("yaml_modified") > F.col("item_modified")).select(
         "bucket", "key", "item_key", "yaml_modified", "item_modified")
 

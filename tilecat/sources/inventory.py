@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tilecat.functions.times import parse_utc_literal
 from tilecat.functions.urls import decode_listing_key
+from tilecat.session import spread
 from tilecat.sources.tables import read_table
 
 DEFAULT_BUCKET = "tilearchive-public"
@@ -18,11 +19,13 @@ def scan_inventory(inventory: DataFrame) -> DataFrame:
     """One row per distinct (bucket, decoded key); ``raw_key`` keeps the key as listed.
 
     Listing rows that agree on bucket and key are copies of one object, so de-duplication is a
-    keys-only hash aggregate that combines copies map-side before the shuffle.
+    keys-only hash aggregate.
     """
-    return inventory.select(
+    rows = inventory.select(
         "bucket", decode_listing_key(F.col("key")).alias("key"), F.col("key").alias("raw_key"), "size",
-        "last_modified").distinct()
+        "last_modified")
+    # Partitioned on (bucket, key): the de-duplication and later per-key steps share one shuffle.
+    return spread(rows, "bucket", "key").distinct()
 
 
 def inventory_scan(spark: SparkSession, root: str, modified_after=None) -> DataFrame:
