@@ -204,3 +204,31 @@ def test_outdated_items_finds_items_older_than_yaml(spark, tmp_root):
     assert [(r.key, r.item_key) for r in rows] == [("prod/v1/x_1/a.yaml", "prod/v1/x_1/a_STAC.json")]
     growth = {(r.month.year, r.objects) for r in plans.inventory_growth(spark, root).collect()}
     assert growth == {(2020, 2), (2021, 2)}
+
+
+def test_collection_documents_parent_extent_and_optional_fields(spark):
+    products = [
+        (0, "suited", "veg/vc/v1", ["x_{x}"], {"product_suite": "veg", "extent": ([1.0, 2.0, 3.0, 4.0], None),
+                                                 "keywords": [], "version": "", "providers": None}),
+        (1, "plain", "soil", ["soil/{x}_{y}"], {"extent": None, "keywords": ["a"], "version": "2.0"}),
+    ]
+    pdf, reg = registry(spark, products)
+    inv = scan_inventory(inventory_df(spark, ["veg/vc/v1/x_1/a.yaml", "soil/1_2/b.yaml"]))
+    edges = ops.catalog_edges(ops.catalog_prefixes(ops.product_yaml_filter(inv, reg), reg))
+    docs = {r.catalog_key: r for r in ops.collection_documents(ops.collection_children(edges), pdf, reg, SITE).collect()}
+    veg, soil = docs["veg/vc/v1/catalog.json"], docs["soil/catalog.json"]
+    assert veg.parent_href == "https://data.example.test/veg/catalog.json"
+    assert soil.parent_href == SITE.root_catalog
+    assert veg.spatial == [1.0, 2.0, 3.0, 4.0] and veg.temporal == [None, None]
+    assert soil.spatial == list(SITE.default_spatial)
+    body = json.loads(veg.body)
+    assert "keywords" not in body and "version" not in body and "providers" not in body
+    assert body["extent"]["temporal"] == [None, None] and body["license"] == "EX-1"
+    assert json.loads(soil.body)["keywords"] == ["a"]
+
+
+def test_inventory_diff_statuses(spark, sf001):
+    rows = plans.catalog_inventory_diff(spark, sf001).collect()
+    needed = {r.catalog_key for r in plans.catalog_tree_full(spark, sf001).collect()}
+    assert {r.catalog_key for r in rows if r.status in ("present", "missing")} == needed
+    assert all(r.kind is None for r in rows if r.status == "stale")

@@ -282,3 +282,17 @@ def test_replayed_batch_changes_nothing(spark, tmp_root):
     assert first == again
     assert spark.read.parquet(state.table("records")).count() == decode_events(batch).count()
     assert stream_items(spark, state.root).count() == spark.read.parquet(state.table("results")).count()
+
+
+def test_footprint_prefers_valid_data_and_closes_corners(spark):
+    from tilecat.operators.items import footprint
+
+    g = [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [1.0, 1.0]]
+    vd = [[[0.0, 0.0], [0.5, 0.0], [0.5, 0.5], [0.0, 0.0]]]
+    df = spark.createDataFrame([("b", "a", g, vd), ("b", "c", g, []), ("b", "d", g, None)],
+                               "bucket string, key string, geo_ref_points array<array<double>>, "
+                               "valid_data array<array<array<double>>>")
+    got = {r.key: (r.source, r.rings) for r in footprint(df).collect()}
+    assert got["a"] == ("valid_data", vd)
+    corners = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]
+    assert got["c"] == ("corners", corners) and got["d"] == ("corners", corners)
