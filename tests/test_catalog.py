@@ -232,3 +232,36 @@ def test_inventory_diff_statuses(spark, sf001):
     needed = {r.catalog_key for r in plans.catalog_tree_full(spark, sf001).collect()}
     assert {r.catalog_key for r in rows if r.status in ("present", "missing")} == needed
     assert all(r.kind is None for r in rows if r.status == "stale")
+
+
+def test_inventory_manifest_of_gzip_csv(spark, tmp_root):
+    import gzip
+
+    from tilecat.sources.inventory import read_inventory_manifest
+
+    # A made-up inventory delivery: one manifest and two gzip CSV files.
+    data = os.path.join(tmp_root, "inv", "data")
+    os.makedirs(data)
+    rows = [['"tilearchive-public"', '"prod/v1/x_1/a%20b.yaml"', '"12"', '"2020-01-02T03:04:05.000Z"'],
+            ['"tilearchive-public"', '"prod/v1/x_1/c.tif"', '""', '"2021-01-02T03:04:05.000Z"']]
+    for i, row in enumerate(rows):
+        with gzip.open(os.path.join(data, f"part-{i}.csv.gz"), "wt") as fh:
+            fh.write(",".join(row) + "\n")
+    manifest = os.path.join(tmp_root, "inv", "manifest.json")
+    with open(manifest, "w") as fh:
+        json.dump({"fileFormat": "CSV", "fileSchema": "Bucket, Key, Size, LastModifiedDate",
+                   "files": [{"key": f"data/part-{i}.csv.gz"} for i in range(2)]}, fh)
+    listing = read_inventory_manifest(spark, manifest, os.path.join(tmp_root, "inv"))
+    got = sorted((r.key, r.size, r.last_modified) for r in scan_inventory(listing).collect())
+    assert got == [("prod/v1/x_1/a b.yaml", 12, dt.datetime(2020, 1, 2, 3, 4, 5)),
+                   ("prod/v1/x_1/c.tif", None, dt.datetime(2021, 1, 2, 3, 4, 5))]
+
+
+def test_tree_from_explicit_keys_and_key_list(spark, sf001):
+    keys = [r.key for r in plans.product_yaml_filter(spark, sf001).filter(
+        "bucket = 'tilearchive-public'").limit(3).collect()]
+    docs = plans.catalog_tree_full(spark, sf001, keys=keys + ["not/a/product.yaml"]).collect()
+    leaves = [d for d in docs if d.kind == "leaf"]
+    assert leaves and sum(rel == "item" for d in leaves for rel in d.link_rels) == len(set(keys))
+    lists = [r.list_name for r in plans.key_list_scan(spark, sf001).select("list_name").distinct().collect()]
+    assert plans.catalog_tree_full(spark, sf001, list_name=lists[0]).count() > 0

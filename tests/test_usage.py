@@ -158,3 +158,14 @@ def test_distinct_tiles_estimate(spark, sf01):
     for r in plans.distinct_tiles_approx(spark, sf01).collect():
         e = exact[r.month]
         assert abs(r.approx_tiles - e) <= (1 if e < 20 else 0.05 * e)
+
+
+def test_week_keys_iso_and_calendar_year(spark, tmp_root):
+    from tilecat.sources.reports import report_periods
+
+    root = os.path.join(tmp_root, "t")
+    fetched = dt.datetime(2027, 1, 1, 12, tzinfo=dt.timezone.utc)
+    _reports(spark, [_page("stats/week/202653.json", {}, fetched)]).write.parquet(
+        os.path.join(root, "access_reports.parquet"))
+    assert report_periods(spark, root).collect()[0].week_key == "202653"
+    assert report_periods(spark, root, calendar_year=True).collect()[0].week_key == "202753"

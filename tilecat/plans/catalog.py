@@ -116,17 +116,35 @@ def write_tree(docs: DataFrame, output_root: str, error_path: str | None = None)
     return totals
 
 
+def tree_keys(spark: SparkSession, root: str, list_name: str | None = None, keys: list[str] | None = None,
+              bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Keys to build a tree from, by precedence: a key-list file, then explicit keys, then the
+    whole inventory (all buckets)."""
+    if list_name is not None:
+        rows = key_list_scan(spark, root).filter(F.col("list_name") == list_name).select(
+            F.lit(bucket).alias("bucket"), "key", F.lit(None).cast("timestamp").alias("last_modified")).distinct()
+    elif keys is not None:
+        rows = spark.createDataFrame([(bucket, k.strip()) for k in keys], "bucket string, key string").select(
+            "bucket", "key", F.lit(None).cast("timestamp").alias("last_modified")).distinct()
+    else:
+        rows = inventory_scan(spark, root)
+    return rows
+
+
 def catalog_tree_full(spark: SparkSession, root: str, output_root: str | None = None,
-                      error_root: str | None = None) -> DataFrame:
+                      error_root: str | None = None, list_name: str | None = None,
+                      keys: list[str] | None = None) -> DataFrame:
     """The whole catalog tree of the bucket: one collection, mid-level or leaf document per catalog.
 
-    With ``output_root`` every body is written to its catalog key (children first); without it
-    the run is dry and only returns the rows.  Keys whose templates do not match, and catalogs
-    with more than one parent, are written to ``error_root`` when given; they never stop the job.
+    The keys come from the inventory, or from a key-list file (``list_name``) or explicit
+    ``keys`` when given.  With ``output_root`` every body is written to its catalog key
+    (children first); without it the run is dry and only returns the rows.  Keys whose
+    templates do not match, and catalogs with more than one parent, are written to
+    ``error_root`` when given; they never stop the job.
     """
     products, reg = _registry(spark, root)
     site = Site.load(spark, root)
-    prefixes = ops.catalog_prefixes(ops.product_yaml_filter(inventory_scan(spark, root), reg), reg)
+    prefixes = ops.catalog_prefixes(ops.product_yaml_filter(tree_keys(spark, root, list_name, keys), reg), reg)
     edges = ops.catalog_edges(prefixes)
     docs = _documents_from_edges(edges, products, reg, site)
     if error_root:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilecat.functions.times import parse_utc_literal
+from tilecat.functions.times import parse_utc, parse_utc_literal
 from tilecat.functions.urls import decode_listing_key
 from tilecat.session import spread
 from tilecat.sources.tables import read_table
@@ -40,6 +40,48 @@ def inventory_scan(spark: SparkSession, root: str, modified_after=None) -> DataF
     return scan_inventory(rows)
 
 
+#: Inventory manifest column names and the table columns they map to.
+MANIFEST_COLUMNS = {
+    "Bucket": "bucket",
+    "Key": "key",
+    "Size": "size",
+    "LastModifiedDate": "last_modified",
+    "ETag": "e_tag",
+    "StorageClass": "storage_class",
+}
+
+#: Most data files one manifest may list (a manifest is a small JSON document).
+MAX_MANIFEST_FILES = 1_000_000
+
+
+def read_inventory_manifest(spark: SparkSession, manifest_path: str, files_root: str) -> DataFrame:
+    """Listing rows from a bucket inventory delivered as a manifest of CSV files.
+
+    The manifest (JSON) names the CSV column order in ``fileSchema`` and the data files in
+    ``files[].key``, relative to ``files_root``.  The CSV files are read in parallel with an
+    explicit all-text schema in that column order, then typed; gzip files are read as such.
+    Returns the columns of the inventory table (unknown manifest columns are dropped).
+    """
+    manifest = spark.read.option("multiLine", "true").json(manifest_path)
+    info = manifest.select("fileSchema", F.size("files").alias("n")).collect()[0]
+    if info.n > MAX_MANIFEST_FILES:
+        raise ValueError(f"manifest lists {info.n} files, more than {MAX_MANIFEST_FILES}")
+    names = [c.strip() for c in info.fileSchema.split(",")]
+    files = [r.key for r in manifest.select(F.explode("files.key").alias("key")).collect()]
+    schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
+    raw = spark.read.schema(schema).option("header", "false").csv(
+        [f"{files_root.rstrip('/')}/{k}" for k in files])
+    cols = {MANIFEST_COLUMNS[n]: F.col(f"c{i}") for i, n in enumerate(names) if n in MANIFEST_COLUMNS}
+    typed = {
+        "bucket": cols.get("bucket"), "key": cols.get("key"),
+        "size": cols["size"].try_cast("bigint") if "size" in cols else None,
+        "last_modified": parse_utc(cols["last_modified"]) if "last_modified" in cols else None,
+        "e_tag": cols.get("e_tag"), "storage_class": cols.get("storage_class"),
+    }
+    return raw.select(*[(v if v is not None else F.lit(None).cast(t)).alias(k) for (k, v), t in zip(
+        typed.items(), ["string", "string", "bigint", "timestamp", "string", "string"])])
+
+
 def filter_modified_since(rows: DataFrame, cutoff=None) -> DataFrame:
     """Rows modified strictly after ``cutoff`` (a zone-less cut-off means UTC); None keeps all."""
     if cutoff is None:

@@ -65,11 +65,15 @@ def utc_date(ts):
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def report_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Each report fetch date with its ISO week key, month key and archive paths."""
+def report_periods(spark: SparkSession, root: str, calendar_year: bool = False) -> DataFrame:
+    """Each report fetch date with its ISO week key, month key and archive paths.
+
+    The week key is the ISO week-numbering year and ISO week; ``calendar_year=True`` pairs the
+    ISO week with the calendar year instead, as older archives were keyed.
+    """
     dates = read_table(spark, root, "access_reports").select(utc_date(F.col("fetched_at")).alias("fetch_date")).distinct()
-    week = F.concat(F.expr("extract(YEAROFWEEK FROM fetch_date)").cast("string"),
-                    F.lpad(F.weekofyear("fetch_date").cast("string"), 2, "0"))
+    year = F.year("fetch_date") if calendar_year else F.expr("extract(YEAROFWEEK FROM fetch_date)")
+    week = F.concat(year.cast("string"), F.lpad(F.weekofyear("fetch_date").cast("string"), 2, "0"))
     month = F.date_format("fetch_date", "yyyyMM")
     return dates.select(
         "fetch_date", week.alias("week_key"), month.alias("month_key"),
