@@ -296,3 +296,19 @@ def test_footprint_prefers_valid_data_and_closes_corners(spark):
     assert got["a"] == ("valid_data", vd)
     corners = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]
     assert got["c"] == ("corners", corners) and got["d"] == ("corners", corners)
+
+
+def test_footprint_bounds_and_gap(spark):
+    from tilecat.plans.items import footprint_bounds
+
+    rings = [[[1.0, -3.0], [2.0, -1.0], [1.5, -4.0]], [[0.5, -2.0]]]
+    df = spark.createDataFrame([(rings,)], "c array<array<array<double>>>")
+    assert df.select(footprint_bounds(F.col("c")).alias("b")).collect()[0].b == [0.5, -4.0, 2.0, -1.0]
+
+
+def test_footprint_extent_check_on_tables(spark, sf001):
+    rows = plans.footprint_extent_check(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.flagged == (r.max_gap_deg > 0.01)
+        assert r.footprint_bounds[0] <= r.footprint_bounds[2] and r.footprint_bounds[1] <= r.footprint_bounds[3]

@@ -229,3 +229,27 @@ def product_temporal_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("parent_href").alias("leaves"),
     ).select("product_ordinal", registry.name_of(F.col("product_ordinal")).alias("product"), "datasets",
              "distinct_ids", "first_at", "last_at", "leaves")
+
+
+def footprint_bounds(coordinates) -> "Column":
+    """``[min lon, min lat, max lon, max lat]`` over every vertex of every ring."""
+    pts = F.flatten(coordinates)
+    lons = F.transform(pts, lambda p: p[0])
+    lats = F.transform(pts, lambda p: p[1])
+    return F.array(F.array_min(lons), F.array_min(lats), F.array_max(lons), F.array_max(lats))
+
+
+def footprint_extent_check(spark: SparkSession, root: str, tolerance_deg: float = 0.01) -> DataFrame:
+    """Converted items whose reprojected footprint bounds and stated bounding box disagree.
+
+    For every converted item of the corpus: the bounds of its footprint in longitude and
+    latitude, its bounding box as stated in the document, the largest gap between the two
+    (degrees) and whether it exceeds ``tolerance_deg``.  A large gap points at a wrong CRS, a
+    footprint in the wrong units, or a stated extent that was not derived from the grid.
+    """
+    items = stac_items_from_corpus(spark, root).filter(F.col("status") == "converted")
+    bounds = footprint_bounds(F.col("coordinates"))
+    rows = items.select("bucket", "key", "bbox", bounds.alias("footprint_bounds"))
+    gap = F.array_max(F.transform(F.arrays_zip("bbox", "footprint_bounds"),
+                                  lambda z: F.abs(z["bbox"] - z["footprint_bounds"])))
+    return rows.withColumn("max_gap_deg", gap).withColumn("flagged", F.col("max_gap_deg") > float(tolerance_deg))
