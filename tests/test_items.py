@@ -312,3 +312,26 @@ def test_footprint_extent_check_on_tables(spark, sf001):
     for r in rows:
         assert r.flagged == (r.max_gap_deg > 0.01)
         assert r.footprint_bounds[0] <= r.footprint_bounds[2] and r.footprint_bounds[1] <= r.footprint_bounds[3]
+
+
+def test_stream_on_clustered_documents_prunes_and_matches(spark, tmp_root):
+    from tilecat.sources.dataset_docs import cluster_documents
+    from tilecat.streaming.item_stream import _documents_for
+
+    root, msgs = _stream_inputs(spark, tmp_root)
+    clustered = os.path.join(tmp_root, "docs_by_key")
+    n = cluster_documents(spark, root, clustered, buckets=8)
+    records = decode_events(_messages(spark, msgs[:2]))
+    picked = _documents_for(spark.read.parquet(clustered), records, n)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [key_bucket" in plan and " IN (" in plan
+    assert {r.key for r in picked.collect()} == {r.key for r in records.collect()}
+    queue, state = os.path.join(tmp_root, "queue"), os.path.join(tmp_root, "state")
+    _write_queue(spark, queue, msgs, 0)
+    start_item_stream(spark, queue + "/*", root, state, docs_path=clustered, key_buckets=n).awaitTermination()
+    _, reg = registry(spark, [(0, "fc", "test-prefix/dir", ["x_{x}", "x_{x}/y_{y}"])])
+    batch = items_of_events(decode_events(_messages(spark, msgs)),
+                            spark.read.parquet(os.path.join(root, "dataset_docs.parquet")), reg, SITE)
+    cols = ["bucket", "key", "status", "item_key", "body"]
+    assert sorted(map(tuple, stream_items(spark, state).select(*cols).collect())) == sorted(
+        map(tuple, batch.select(*cols).collect()))

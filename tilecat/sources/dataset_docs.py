@@ -162,3 +162,25 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 def dataset_yaml_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every raw dataset YAML document as one typed row, failures kept with a reason."""
     return decode_documents(distinct_documents(read_table(spark, root, "dataset_docs")))
+
+
+#: Column naming the hash bucket of a document's (bucket, key) in a clustered documents table.
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(bucket, key, buckets: int):
+    """Hash bucket of an object (bucket, key), stable across runs."""
+    return F.pmod(F.xxhash64(bucket, key), F.lit(buckets)).cast("int")
+
+
+def cluster_documents(spark: SparkSession, root: str, out_path: str, buckets: int = 256) -> int:
+    """Store the distinct dataset documents partitioned by the hash bucket of (bucket, key) and
+    sorted by key, so a lookup of a few keys reads only their buckets' files.
+
+    Returns the number of buckets; pass it to the item stream with the table path.
+    """
+    docs = distinct_documents(read_table(spark, root, "dataset_docs"))
+    (docs.withColumn(KEY_BUCKET, key_bucket(F.col("bucket"), F.col("key"), buckets))
+     .repartition(KEY_BUCKET).sortWithinPartitions("key")
+     .write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(out_path))
+    return buckets
