@@ -265,3 +265,13 @@ def test_tree_from_explicit_keys_and_key_list(spark, sf001):
     assert leaves and sum(rel == "item" for d in leaves for rel in d.link_rels) == len(set(keys))
     lists = [r.list_name for r in plans.key_list_scan(spark, sf001).select("list_name").distinct().collect()]
     assert plans.catalog_tree_full(spark, sf001, list_name=lists[0]).count() > 0
+
+
+def test_cut_off_is_strict_and_zone_less_means_utc(spark):
+    from tilecat.sources.inventory import filter_modified_since
+
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = scan_inventory(inventory_df(spark, [("a.yaml", t), ("b.yaml", t + dt.timedelta(seconds=1))]))
+    assert [r.key for r in filter_modified_since(rows, "2024-01-01T00:00:00").collect()] == ["b.yaml"]
+    assert [r.key for r in filter_modified_since(rows, "2024-01-01T10:00:00+10:00").collect()] == ["b.yaml"]
+    assert filter_modified_since(rows, None).count() == 2

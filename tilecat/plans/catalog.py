@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilecat.functions.paths import base_name, item_key, parent_dir
+from tilecat.functions.paths import base_name, item_key
 from tilecat.functions.registry import Registry
 from tilecat.functions.site import Site
 from tilecat.functions.times import parse_utc_literal
