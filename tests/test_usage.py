@@ -169,3 +169,9 @@ def test_week_keys_iso_and_calendar_year(spark, tmp_root):
         os.path.join(root, "access_reports.parquet"))
     assert report_periods(spark, root).collect()[0].week_key == "202653"
     assert report_periods(spark, root, calendar_year=True).collect()[0].week_key == "202753"
+
+
+def test_padded_number_text_is_not_a_whole_number(spark):
+    pages = _reports(spark, [_page("stats/month/201903.json", {"a.tif": [" 40", "7 "], "b.tif": ["-3", 12]})])
+    got = {r.folder: (r.hits, r.bytes) for r in flatten_reports(pages).collect()}
+    assert got == {"a.tif": (None, None), "b.tif": (-3, 12)}

@@ -10,10 +10,10 @@ fj AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body)
 ent AS (SELECT report_key, period_kind, regexp_extract(report_key, '([^/]*)\.json$', 1) AS month, fetched_at, page_id,
                unnest(map_keys(files)) AS folder, unnest(map_values(files)) AS v FROM fj WHERE files IS NOT NULL),
 scan AS (SELECT report_key, period_kind, month, fetched_at, page_id, folder,
-                CASE WHEN regexp_matches(trim(json_extract_string(v[1], '$')), '^-?[0-9]+$')
-                     THEN TRY_CAST(trim(json_extract_string(v[1], '$')) AS BIGINT) END AS hits,
-                CASE WHEN regexp_matches(trim(json_extract_string(v[2], '$')), '^-?[0-9]+$')
-                     THEN TRY_CAST(trim(json_extract_string(v[2], '$')) AS BIGINT) END AS bytes
+                CASE WHEN regexp_matches(json_extract_string(v[1], '$'), '^-?[0-9]+$')
+                     THEN TRY_CAST(json_extract_string(v[1], '$') AS BIGINT) END AS hits,
+                CASE WHEN regexp_matches(json_extract_string(v[2], '$'), '^-?[0-9]+$')
+                     THEN TRY_CAST(json_extract_string(v[2], '$') AS BIGINT) END AS bytes
          FROM ent),
 raster AS (SELECT * FROM scan WHERE suffix(folder, '.TIF') OR suffix(folder, '.tif') OR suffix(folder, '.tiff'))
 SELECT report_key, month, page_id, folder, hits, bytes FROM raster

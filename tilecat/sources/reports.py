@@ -38,7 +38,7 @@ def report_snapshot_archive(spark: SparkSession, root: str, archive_root: str |
 
 
 def _whole_number(text):
-    return F.when(F.trim(text).rlike(r"^-?[0-9]+$"), F.trim(text).try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
 def flatten_reports(pages: DataFrame) -> DataFrame:
