@@ -335,3 +335,15 @@ def test_stream_on_clustered_documents_prunes_and_matches(spark, tmp_root):
     cols = ["bucket", "key", "status", "item_key", "body"]
     assert sorted(map(tuple, stream_items(spark, state).select(*cols).collect())) == sorted(
         map(tuple, batch.select(*cols).collect()))
+
+
+def test_stream_publishes_per_trigger_metrics(spark, tmp_root):
+    root, msgs = _stream_inputs(spark, tmp_root)
+    queue, state = os.path.join(tmp_root, "queue"), os.path.join(tmp_root, "state")
+    _write_queue(spark, queue, msgs, 0)
+    q = start_item_stream(spark, queue + "/*", root, state, max_files_per_trigger=2)
+    q.awaitTermination()
+    observed = [p["observedMetrics"]["queue_messages"] for p in q.recentProgress if p["numInputRows"]]
+    assert len(observed) >= 2
+    assert sum(m["messages"] for m in observed) == len(msgs)
+    assert sum(m["redeliveries"] for m in observed) == sum(1 for m in msgs if m[3] > 1)
