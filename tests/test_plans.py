@@ -41,3 +41,16 @@ def test_global_positions_are_consecutive_in_order(spark):
     ordered = sorted(rows, key=lambda r: r.position)
     assert [r.position for r in ordered] == list(range(300))
     assert [(r.a, r.b) for r in ordered] == sorted((r.a, r.b) for r in rows)
+
+
+JVM_ONLY = [catalog.catalog_tree_full, catalog.catalog_tree_incremental, catalog.touched_catalogs,
+            catalog.inventory_product_summary, catalog.request_batches, catalog.event_encode,
+            items.event_decode, usage.usage_monthly_report, usage.tile_usage_totals, usage.usage_month_over_month,
+            reports.report_snapshot_archive, monitoring.invocation_cost_report]
+
+
+@pytest.mark.parametrize("job", JVM_ONLY, ids=lambda j: j.__name__)
+def test_jobs_without_documents_stay_in_the_jvm(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"):
+        assert node not in plan
