@@ -347,3 +347,18 @@ def test_stream_publishes_per_trigger_metrics(spark, tmp_root):
     assert len(observed) >= 2
     assert sum(m["messages"] for m in observed) == len(msgs)
     assert sum(m["redeliveries"] for m in observed) == sum(1 for m in msgs if m[3] > 1)
+
+
+def test_backfill_messages_feed_the_item_stream(spark, sf001, tmp_root):
+    from tilecat.operators.catalog import dataset_key_test
+    from tilecat.plans.catalog import catalog_backfill_messages
+    from tilecat.functions.registry import Registry
+
+    queue, state = os.path.join(tmp_root, "queue"), os.path.join(tmp_root, "state")
+    msgs = catalog_backfill_messages(spark, sf001, cutoff="2024-01-01T00:00:00Z", queue_dir=queue)
+    reg = Registry.load(spark, sf001)
+    wanted = {(r.bucket, r.key) for r in msgs.filter(dataset_key_test(F.col("key"), reg)).collect()}
+    assert wanted
+    start_item_stream(spark, queue, sf001, state, max_files_per_trigger=20).awaitTermination()
+    got = {(r.bucket, r.key) for r in stream_items(spark, state).collect()}
+    assert got == wanted
