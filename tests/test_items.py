@@ -362,3 +362,11 @@ def test_backfill_messages_feed_the_item_stream(spark, sf001, tmp_root):
     start_item_stream(spark, queue, sf001, state, max_files_per_trigger=20).awaitTermination()
     got = {(r.bucket, r.key) for r in stream_items(spark, state).collect()}
     assert got == wanted
+
+
+def test_unquoted_scalars_keep_their_text():
+    doc = DOC.replace("id: 11111111-2222-3333-4444-555555555555", "id: 000123").replace(
+        "product_type: fractional_cover", "product_type: 0o17")
+    rec = decode_document(doc)
+    assert rec["error"] is None and rec["id"] == "000123" and rec["product_type"] == "0o17"
+    assert rec["geo_ref_points"][0] == [-500000.0, -2300000.0]

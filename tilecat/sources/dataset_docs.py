@@ -113,6 +113,14 @@ def decode_document(body: str | None) -> dict:
                 [_num(_get(doc, "extent", "coord", c, "lon"), c), _num(_get(doc, "extent", "coord", c, "lat"), c)]
                 for c in CORNERS],
         }
+        text_paths = {"id": ("id",), "product_type": ("product_type",), "center_dt": ("extent", "center_dt")}
+        if any(not isinstance(_get(doc, *path), str) for path in text_paths.values()) or not isinstance(
+                _get(proj, "spatial_reference"), str):
+            # Unquoted scalars such as 000123 were resolved to numbers; re-read them as written.
+            raw = yaml.load(body, Loader=getattr(yaml, "CBaseLoader", yaml.BaseLoader))
+            for field, path in text_paths.items():
+                rec[field] = _get(raw, *path)
+            rec["spatial_reference"] = _get(raw, "grid_spatial", "projection", "spatial_reference")
         bands = _get(doc, "image", "bands")
         if not isinstance(bands, dict):
             raise _Missing("image.bands (not a mapping)")
