@@ -370,3 +370,17 @@ def test_unquoted_scalars_keep_their_text():
     rec = decode_document(doc)
     assert rec["error"] is None and rec["id"] == "000123" and rec["product_type"] == "0o17"
     assert rec["geo_ref_points"][0] == [-500000.0, -2300000.0]
+
+
+def test_item_table_merge_is_idempotent_per_batch(spark, sf001, tmp_root):
+    from tilecat.streaming.item_table import merge_events
+    from tilecat.sources.tables import read_table
+
+    table = os.path.join(tmp_root, "items_table")
+    events = read_table(spark, sf001, "object_events")
+    first = merge_events(spark, table, events, sf001, "b1")
+    again = merge_events(spark, table, events, sf001, "b1")
+    cols = first.columns
+    assert sorted(map(tuple, first.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
+    twice = merge_events(spark, table, events, sf001, "b2")
+    assert twice.agg(F.sum("deliveries")).collect()[0][0] == 2 * first.agg(F.sum("deliveries")).collect()[0][0]

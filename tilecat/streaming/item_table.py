@@ -1,7 +1,7 @@
 """A table of current STAC items keyed by (bucket, item_key), upserted from event batches.
 
 Each merge reads the current version, combines it with the batch's converted items and writes
-the next version beside it; a ledger of applied batch ids makes a repeated merge a no-op.
+the next version beside it, named with the batch id, which makes a repeated merge a no-op.
 Combining is order-free (min, max, sum, and the item columns of the latest announcement), so
 any split of the events into batches, in any order, gives the same table.  Error records are
 never merged, so they cannot delete a row.
@@ -28,6 +28,12 @@ TABLE_SCHEMA = ("bucket string, item_key string, key string, id string, datetime
 
 
 class _Store:
+    """Versions of the table: ``v=<n>.<batch id>`` folders, each committed with ``_SUCCESS``.
+
+    A version records the batch that produced it in its own name, so "was this batch applied?"
+    is answered by the committed folders alone and a crash between steps cannot double-apply.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -35,31 +41,29 @@ class _Store:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
+    def versions(self) -> list[tuple[int, str]]:
         p = self._Path(self.root)
         if not self.fs.exists(p):
             return []
         out = []
         for st in self.fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and self.fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+            if name.startswith("v=") and "." in name and self.fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+                number, batch = name[2:].split(".", 1)
+                out.append((int(number), batch))
         return sorted(out)
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
+    def path(self, version: int, batch_id: str) -> str:
+        return f"{self.root}/v={version:08d}.{batch_id}"
 
     def applied(self, batch_id: str) -> bool:
-        return self.fs.exists(self._Path(f"{self.root}/_batches/{batch_id}"))
-
-    def mark(self, batch_id: str) -> None:
-        self.fs.create(self._Path(f"{self.root}/_batches/{batch_id}"), True).close()
+        return any(b == batch_id for _, b in self.versions())
 
     def current(self) -> DataFrame:
         v = self.versions()
         if not v:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path(v[-1]))
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path(*v[-1]))
 
 
 def item_updates(items: DataFrame) -> DataFrame:
@@ -68,7 +72,12 @@ def item_updates(items: DataFrame) -> DataFrame:
 
 
 def merge_items(spark: SparkSession, table_root: str, updates: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert ``updates`` (table-shaped rows) into the table; a batch id is applied at most once."""
+    """Upsert ``updates`` (table-shaped rows) into the table; a batch id is applied at most once.
+
+    Batch ids name folders, so they may hold letters, digits, '-' and '_' only.
+    """
+    if not batch_id or not all(c.isalnum() or c in "-_" for c in batch_id):
+        raise ValueError("batch_id may hold letters, digits, '-' and '_' only")
     store = _Store(spark, table_root)
     if store.applied(batch_id):
         return store.current()
@@ -81,10 +90,9 @@ def merge_items(spark: SparkSession, table_root: str, updates: DataFrame, batch_
     ).select("bucket", "item_key", "_item.key", "_item.id", "_item.datetime", "_item.parent_href",
              "first_seen", "last_seen", F.col("deliveries").cast("bigint"), "_item.body")
     versions = store.versions()
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(store.path(nxt))
-    store.mark(batch_id)
-    return spark.read.schema(TABLE_SCHEMA).parquet(store.path(nxt))
+    nxt = (versions[-1][0] + 1) if versions else 1
+    merged.write.mode("errorifexists").parquet(store.path(nxt, batch_id))
+    return spark.read.schema(TABLE_SCHEMA).parquet(store.path(nxt, batch_id))
 
 
 def merge_events(spark: SparkSession, table_root: str, messages: DataFrame, tables_root: str,
