@@ -12,16 +12,31 @@ from tilecat.functions.times import item_datetime as render_datetime
 GEOTIFF = "image/vnd.stac.geotiff; cloud-optimized=true"
 
 
-def footprint(decoded: DataFrame) -> DataFrame:
-    """Footprint in the document's CRS: valid-data rings, else the closed ring of the corners."""
+def _has_valid_data() -> Column:
+    return F.col("valid_data").isNotNull() & (F.size("valid_data") > 0)
+
+
+def footprint_rings() -> Column:
+    """Valid-data rings when present and non-empty, else one closed ring of the corners in the
+    order ll, lr, ur, ul, ll (corners are stored ll, lr, ul, ur)."""
     g = F.col("geo_ref_points")
     corners = F.array(F.array(F.element_at(g, 1), F.element_at(g, 2), F.element_at(g, 4), F.element_at(g, 3),
                               F.element_at(g, 1)))
-    has_valid = F.col("valid_data").isNotNull() & (F.size("valid_data") > 0)
+    return F.when(_has_valid_data(), F.col("valid_data")).otherwise(corners)
+
+
+def stated_bbox() -> Column:
+    """``[ll.lon, ll.lat, ur.lon, ur.lat]`` from the stated geographic corners (ll, lr, ul, ur)."""
+    c = F.col("coord")
+    return F.array(F.element_at(c, 1)[0], F.element_at(c, 1)[1], F.element_at(c, 4)[0], F.element_at(c, 4)[1])
+
+
+def footprint(decoded: DataFrame) -> DataFrame:
+    """Footprint in the document's CRS: valid-data rings, else the closed ring of the corners."""
     return decoded.select(
         "bucket", "key",
-        F.when(has_valid, F.lit("valid_data")).otherwise(F.lit("corners")).alias("source"),
-        F.when(has_valid, F.col("valid_data")).otherwise(corners).alias("rings"),
+        F.when(_has_valid_data(), F.lit("valid_data")).otherwise(F.lit("corners")).alias("source"),
+        footprint_rings().alias("rings"),
     )
 
 
@@ -44,9 +59,7 @@ def datetimes(decoded: DataFrame) -> DataFrame:
 
 
 def bbox(decoded: DataFrame) -> DataFrame:
-    c = F.col("coord")
-    return decoded.select("bucket", "key", F.array(F.element_at(c, 1)[0], F.element_at(c, 1)[1],
-                                                   F.element_at(c, 4)[0], F.element_at(c, 4)[1]).alias("bbox"))
+    return decoded.select("bucket", "key", stated_bbox().alias("bbox"))
 
 
 def assets(decoded: DataFrame) -> DataFrame:
@@ -79,21 +92,14 @@ def build_items(decoded: DataFrame, site: Site, parent_key: Column, item_key: Co
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Items of decoded documents, given expressions for each key's parent catalog key and
     item key.  Columns named in ``keep`` are carried through."""
-    g = F.col("geo_ref_points")
-    corners = F.array(F.array(F.element_at(g, 1), F.element_at(g, 2), F.element_at(g, 4), F.element_at(g, 3),
-                              F.element_at(g, 1)))
-    has_valid = F.col("valid_data").isNotNull() & (F.size("valid_data") > 0)
-    rings = F.when(has_valid, F.col("valid_data")).otherwise(corners)
     code = crs_code(F.col("spatial_reference"))
     text, utc, dt_err = render_datetime(F.col("center_dt"))
-    c = F.col("coord")
     df = decoded.select(
         "*",
         item_key.alias("_item_key"), parent_key.alias("_parent_key"),
         code.alias("crs_code"), text.alias("datetime"), utc.alias("datetime_utc"), dt_err.alias("_dt_err"),
-        F.array(F.element_at(c, 1)[0], F.element_at(c, 1)[1], F.element_at(c, 4)[0], F.element_at(c, 4)[1]).alias(
-            "bbox"),
-    ).withColumn("coordinates", to_lon_lat(rings, F.col("crs_code")))
+        stated_bbox().alias("bbox"),
+    ).withColumn("coordinates", to_lon_lat(footprint_rings(), F.col("crs_code")))
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("crs_code").isNull(), F.lit("unrecognised spatial reference"))
