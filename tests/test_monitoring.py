@@ -66,3 +66,25 @@ def test_cost_rounds_units_after_averaging(spark):
     df = spark.createDataFrame([(128, 625.67)], "memory_mb int, mean_ms double")
     r = df.select(F.ceil(F.col("mean_ms") / 100).alias("u")).collect()[0]
     assert r.u == 7 and abs(r.u * PRICE_PER_UNIT[128] * 1e6 - 1.456) < 1e-12
+
+
+def test_cost_csv_reproduces_published_row(spark, tmp_root):
+    import os
+
+    from tilecat.plans.monitoring import invocation_cost_report
+
+    # Made-up log tails whose mean duration at 128 MB is 625.67 ms; 640 MB has no price.
+    def row(i, mb, ms):
+        text = f"START\nREPORT RequestId: r{i}\tDuration: {ms} ms\tBilled Duration: 700 ms\t\n"
+        return (f"i{i}", "item-builder", mb, dt.datetime(2020, 1, 1), _log(text))
+
+    root = os.path.join(tmp_root, "t")
+    rows = [row(0, 128, "600.00"), row(1, 128, "651.34"), row(2, 640, "100.00")]
+    spark.createDataFrame(rows, SCHEMAS["invocation_logs"]).write.parquet(os.path.join(root, "invocation_logs.parquet"))
+    target = os.path.join(tmp_root, "cost.csv")
+    rep = {r.memory_mb: r for r in invocation_cost_report(spark, root, csv_path=target).collect()}
+    assert rep[128].units == 7 and abs(rep[128].cost_per_million - 1.456) < 1e-9
+    assert rep[640].cost_per_million is None
+    with open(target, encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines == ["Memory Size,Duration (in ms),Price Per 1M Invocations (in $)", "128MB,625.67,1.46", "640MB,100.00,"]
