@@ -43,6 +43,8 @@ def test_nrt_freshness(spark):
     assert rep["a"].latest == "2024-01-02"
     assert rep["a"].age_seconds == 8 * 86400.0
     assert rep["b"].latest_at is None and rep["b"].age_seconds is None
+    later = {r.name: r.age_seconds for r in freshness(layers, as_of="2024-01-12T00:00:00").collect()}
+    assert later["a"] == 10 * 86400.0
 
 
 def _log(text):

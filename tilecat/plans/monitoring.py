@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilecat.functions.times import parse_utc
+from tilecat.functions.times import parse_utc, parse_utc_literal
 from tilecat.sinks.csv import publish_single_csv
 from tilecat.sources.capabilities import scan_layers
 from tilecat.sources.tables import read_table
@@ -46,20 +46,23 @@ def nrt_layer_freshness(spark: SparkSession, root: str) -> DataFrame:
     return nrt_children(_layers(spark, root)).select("fetch_id", "service", "layer_index", "name", "dim_text")
 
 
-def freshness(layers: DataFrame) -> DataFrame:
-    """Age of the last listed time step of each published layer at fetch time."""
+def freshness(layers: DataFrame, as_of=None) -> DataFrame:
+    """Age of the last listed time step of each published layer at fetch time, or at ``as_of``
+    (a time without a zone means UTC) when given."""
     tiles = layers.filter((F.col("service") == "tiles") & F.col("name").isNotNull())
     ows = nrt_children(layers.filter(F.col("service") == "ows"))
     selected = tiles.unionByName(ows)
     latest = F.regexp_replace(F.element_at(F.split("dim_text", ","), -1), r"^\s+|\s+$", "")
     out = selected.withColumn("latest", latest).withColumn("latest_at", parse_utc(F.col("latest")))
-    age = (F.unix_micros("fetched_at") - F.unix_micros("latest_at")) / F.lit(1_000_000.0)
+    at = F.col("fetched_at") if as_of is None else parse_utc_literal(as_of)
+    age = (F.unix_micros(at) - F.unix_micros("latest_at")) / F.lit(1_000_000.0)
     return out.withColumn("age_seconds", age)
 
 
-def layer_freshness_report(spark: SparkSession, root: str) -> DataFrame:
-    """For each capabilities fetch, how old each published layer's latest time step was."""
-    return freshness(_layers(spark, root)).select("fetch_id", "service", "layer_index", "name", "latest",
+def layer_freshness_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """For each capabilities fetch, how old each published layer's latest time step was at
+    fetch time (or at ``as_of``)."""
+    return freshness(_layers(spark, root), as_of).select("fetch_id", "service", "layer_index", "name", "latest",
                                                   "latest_at", "age_seconds")
 
 
