@@ -275,3 +275,19 @@ def test_cut_off_is_strict_and_zone_less_means_utc(spark):
     assert [r.key for r in filter_modified_since(rows, "2024-01-01T00:00:00").collect()] == ["b.yaml"]
     assert [r.key for r in filter_modified_since(rows, "2024-01-01T10:00:00+10:00").collect()] == ["b.yaml"]
     assert filter_modified_since(rows, None).count() == 2
+
+
+def test_incremental_with_a_stored_edge_table(spark, sf001, tmp_root):
+    from tilecat.functions.registry import Registry
+
+    cutoff = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    reg = Registry.load(spark, sf001)
+    store = os.path.join(tmp_root, "edges")
+    old = plans.inventory_scan(spark, sf001).filter(F.col("last_modified") <= F.lit(cutoff))
+    ops.catalog_edges(ops.catalog_prefixes(ops.product_yaml_filter(old, reg), reg)).write.parquet(store)
+    with_store = plans.catalog_tree_incremental(spark, sf001, cutoff=cutoff, edge_store=store)
+    without = plans.catalog_tree_incremental(spark, sf001, cutoff=cutoff)
+    cols = ["catalog_key", "kind", "body"]
+    assert sorted(map(tuple, with_store.select(*cols).collect())) == sorted(map(tuple, without.select(*cols).collect()))
+    merged = spark.read.parquet(store + "_next")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, plans.catalog_edges(spark, sf001).collect()))
