@@ -13,6 +13,7 @@ tasks that succeeded.  A repeated task leaves at most an unlisted file.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
@@ -51,6 +52,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.whole = Tokenizer.from_buffer(tokenizer)
         self.letters = None
         steps = json.loads(tokenizer)
