@@ -382,5 +382,10 @@ def test_item_table_merge_is_idempotent_per_batch(spark, sf001, tmp_root):
     again = merge_events(spark, table, events, sf001, "b1")
     cols = first.columns
     assert sorted(map(tuple, first.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
-    twice = merge_events(spark, table, events, sf001, "b2")
-    assert twice.agg(F.sum("deliveries")).collect()[0][0] == 2 * first.agg(F.sum("deliveries")).collect()[0][0]
+
+
+def test_item_table_upsert_twice_changes_nothing(spark, sf001, tmp_root):
+    table = os.path.join(tmp_root, "upserted")
+    first = item_table_upsert(spark, sf001, table_root=table, batches=2)
+    rows = sorted(map(str, first.collect()))
+    assert rows and sorted(map(str, item_table_upsert(spark, sf001, table_root=table, batches=2).collect())) == rows

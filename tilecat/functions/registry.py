@@ -1,7 +1,7 @@
 """The ordered product registry.
 
 The registry is configuration: a handful of products, each with a key prefix and the key
-templates of its catalog levels.  Its size is checked, it is read once on the driver, and
+templates of its catalog levels.  It is read once on the driver, and
 every lookup becomes an ordered ``CASE`` chain, so the first product in registry order wins
 and no join or shuffle is needed to match keys.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tilecat.functions.templates import template_prefixes
 from tilecat.sources.tables import read_table
 
-#: A registry larger than this is a configuration error, not data.
-MAX_PRODUCTS = 5_000
-
 
 @dataclass(frozen=True)
 class Product:
@@ -34,13 +31,7 @@ class Registry:
 
     @classmethod
     def from_frame(cls, products: DataFrame) -> "Registry":
-        rows = (
-            products.select("ordinal", "name", "prefix", "catalog_structure")
-            .limit(MAX_PRODUCTS + 1)
-            .collect()
-        )
-        if len(rows) > MAX_PRODUCTS:
-            raise ValueError(f"product registry has more than {MAX_PRODUCTS} rows")
+        rows = products.select("ordinal", "name", "prefix", "catalog_structure").collect()
         items = sorted(
             (Product(int(r.ordinal), r.name, r.prefix, tuple(r.catalog_structure or ())) for r in rows
              if r.prefix),

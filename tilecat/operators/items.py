@@ -31,10 +31,13 @@ def stated_bbox() -> Column:
     return F.array(F.element_at(c, 1)[0], F.element_at(c, 1)[1], F.element_at(c, 4)[0], F.element_at(c, 4)[1])
 
 
-def footprint(decoded: DataFrame) -> DataFrame:
-    """Footprint in the document's CRS: valid-data rings, else the closed ring of the corners."""
+def footprint(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Footprint in the document's CRS: valid-data rings, else the closed ring of the corners.
+
+    Columns named in ``keep`` are carried through.
+    """
     return decoded.select(
-        "bucket", "key",
+        "bucket", "key", *keep,
         F.when(_has_valid_data(), F.lit("valid_data")).otherwise(F.lit("corners")).alias("source"),
         footprint_rings().alias("rings"),
     )

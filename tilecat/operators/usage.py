@@ -74,7 +74,8 @@ def spatial_id(folder: Column) -> Column:
     s1 = _token(s, 1)
     second_last = F.when(n >= 2, F.try_element_at(s, n - 1))
     third_last_tokens = F.split(F.when(n >= 3, F.try_element_at(s, n - 2)), "_")
-    nrt_token = F.try_element_at(third_last_tokens, F.size(third_last_tokens) - 1)
+    n_tokens = F.size(third_last_tokens)
+    nrt_token = F.try_element_at(third_last_tokens, F.when(n_tokens >= 2, n_tokens - 1))
     x, y = tile_xy(folder)
     return (
         F.when((s0 == "L2") & (s1 == "sentinel-2-nrt") & deep & second_last.isin(*NRT_BAND_DIRS),
@@ -110,7 +111,8 @@ def month_date_text(month: Column) -> Column:
 
 def gigabytes(bytes_col: Column) -> Column:
     """Bytes to gigabytes, rounded half up to two decimals on the exact integer."""
-    cents = F.floor((bytes_col + F.lit(5_000_000)) / F.lit(10_000_000)).cast("decimal(18,0)")
+    padded = (bytes_col + F.lit(5_000_000)).cast("decimal(20,0)")
+    cents = F.floor(padded / F.lit(10_000_000).cast("decimal(8,0)")).cast("decimal(18,0)")
     return (cents / F.lit(100)).cast("decimal(18,2)")
 
 
@@ -119,7 +121,8 @@ def tile_centroids(tiles: DataFrame) -> DataFrame:
     cx, cy = ring_centroid(F.col("ring"))
     return tiles.filter(F.col("name").isNotNull()).select(
         "grid_name", "feature_no", "ordinal", "name", cx.alias("cx"), cy.alias("cy")).select(
-        "*", F.format_string("%.2f", "cx").alias("lon2"), F.format_string("%.2f", "cy").alias("lat2"))
+        "*", *[F.when(F.col(c).isNotNull(), F.format_string("%.2f", c)).alias(text)
+               for c, text in (("cx", "lon2"), ("cy", "lat2"))])
 
 
 def geolocate(rows: DataFrame, centroids: DataFrame) -> DataFrame:

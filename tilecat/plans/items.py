@@ -48,9 +48,7 @@ def item_footprint(spark: SparkSession, root: str) -> DataFrame:
 
 def reproject_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Footprint vertices converted to longitude and latitude."""
-    docs = _good_documents(spark, root)
-    fp = ops.footprint(docs).join(docs.select("bucket", "key", "spatial_reference"), ["bucket", "key"])
-    return ops.reproject(fp)
+    return ops.reproject(ops.footprint(_good_documents(spark, root), keep=("spatial_reference",)))
 
 
 def item_datetime(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +120,17 @@ def announced_dataset_keys(records: DataFrame, registry: Registry) -> DataFrame:
                              F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
 
 
+def announced_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the documents of ``keys``, so that no other body is shuffled when the keys are few."""
+    return docs.join(keys.select("bucket", "key"), ["bucket", "key"], "left_semi")
+
+
 def event_document_join(spark: SparkSession, root: str) -> DataFrame:
     """Each announced dataset key with its document, or marked missing."""
     registry = Registry.load(spark, root)
     keys = announced_dataset_keys(event_decode(spark, root), registry)
-    docs = distinct_documents(read_table(spark, root, "dataset_docs")).withColumn("found", F.lit(True))
-    return keys.join(docs, ["bucket", "key"], "left").select(
+    docs = distinct_documents(announced_documents(read_table(spark, root, "dataset_docs"), keys))
+    return keys.join(docs.withColumn("found", F.lit(True)), ["bucket", "key"], "left").select(
         "bucket", "key", F.coalesce("found", F.lit(False)).alias("found"), "body", "deliveries")
 
 
@@ -137,7 +140,7 @@ def items_of_events(records: DataFrame, docs: DataFrame, registry: Registry, sit
     The announced keys meet the documents in one left join on (bucket, key).
     """
     keys = spread(announced_dataset_keys(records, registry), "bucket", "key")
-    joined = keys.join(distinct_documents(docs), ["bucket", "key"], "left")
+    joined = keys.join(distinct_documents(announced_documents(docs, keys)), ["bucket", "key"], "left")
     return items_of_documents(joined, registry, site, keep=("deliveries", "first_seen", "last_seen"))
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilecat.functions.times import parse_utc, parse_utc_literal
+from tilecat.session import cut_lineage
 from tilecat.sinks.csv import publish_single_csv
 from tilecat.sources.capabilities import scan_layers
 from tilecat.sources.tables import read_table
@@ -34,11 +35,15 @@ def _layers(spark: SparkSession, root: str) -> DataFrame:
     return scan_layers(read_table(spark, root, "capabilities"))[0]
 
 
+def in_nrt_group() -> Column:
+    """Whether a layer is a direct child of its document's first Near Real-Time group."""
+    first = F.min(F.when(F.col("title") == NRT_GROUP_TITLE, F.col("layer_index"))).over(Window.partitionBy("fetch_id"))
+    return F.coalesce(F.col("parent_index") == first, F.lit(False))
+
+
 def nrt_children(layers: DataFrame) -> DataFrame:
     """Direct children of the first layer titled Near Real-Time in each document."""
-    group = layers.filter(F.col("title") == NRT_GROUP_TITLE).groupBy("fetch_id").agg(
-        F.min("layer_index").alias("parent_index"))
-    return layers.join(group, ["fetch_id", "parent_index"], "left_semi")
+    return layers.withColumn("_nrt", in_nrt_group()).filter("_nrt").drop("_nrt")
 
 
 def nrt_layer_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -49,9 +54,8 @@ def nrt_layer_freshness(spark: SparkSession, root: str) -> DataFrame:
 def freshness(layers: DataFrame, as_of=None) -> DataFrame:
     """Age of the last listed time step of each published layer at fetch time, or at ``as_of``
     (a time without a zone means UTC) when given."""
-    tiles = layers.filter((F.col("service") == "tiles") & F.col("name").isNotNull())
-    ows = nrt_children(layers.filter(F.col("service") == "ows"))
-    selected = tiles.unionByName(ows)
+    published = ((F.col("service") == "tiles") & F.col("name").isNotNull()) | ((F.col("service") == "ows") & F.col("_nrt"))
+    selected = layers.withColumn("_nrt", in_nrt_group()).filter(published).drop("_nrt")
     latest = F.regexp_replace(F.element_at(F.split("dim_text", ","), -1), r"^\s+|\s+$", "")
     out = selected.withColumn("latest", latest).withColumn("latest_at", parse_utc(F.col("latest")))
     at = F.col("fetched_at") if as_of is None else parse_utc_literal(as_of)
@@ -68,7 +72,8 @@ def layer_freshness_report(spark: SparkSession, root: str, as_of=None) -> DataFr
 
 def stale_layers(spark: SparkSession, root: str, max_age_days: float = 30.0) -> DataFrame:
     """Layers older than ``max_age_days`` (or without a time) at the latest fetch of their service."""
-    rep = freshness(_layers(spark, root))
+    # read three times below; the documents are parsed once
+    rep = cut_lineage(freshness(_layers(spark, root)))
     newest = rep.groupBy("service").agg(F.max_by("fetch_id", "fetched_at").alias("fetch_id"))
     last = rep.join(newest, ["service", "fetch_id"], "left_semi")
     first = last.groupBy("service", "name").agg(F.min_by(F.struct("fetch_id", "latest_at", "age_seconds"),
@@ -79,7 +84,8 @@ def stale_layers(spark: SparkSession, root: str, max_age_days: float = 30.0) ->
 
 def durations(logs: DataFrame) -> DataFrame:
     """Run and billed duration of each invocation from its base64 log tail."""
-    text = F.decode(F.try_to_binary(F.col("log"), F.lit("base64")), "UTF-8")
+    # tails are cut by size, so the first character may be incomplete
+    text = F.make_valid_utf8(F.try_to_binary(F.col("log"), F.lit("base64")).cast("string"))
     report = F.regexp_extract(text, r"(?m)^(REPORT[^\r\n]*)", 1)
     pieces = F.split(report, "\t")
 

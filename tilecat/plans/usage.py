@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilecat.operators import usage as ops
 from tilecat.session import cut_lineage
 from tilecat.sinks.csv import publish_single_csv
-from tilecat.sources.reports import flatten_reports, newest_good_snapshots
+from tilecat.sources.reports import archive_pages, flatten_reports, newest_good_snapshots
 from tilecat.sources.tables import read_table
 from tilecat.sources.tile_grid import scan_grid
 
@@ -48,13 +48,8 @@ def completed_months(spark: SparkSession, root: str) -> DataFrame:
     return months_of(newest_good_snapshots(read_table(spark, root, "access_reports")))
 
 
-def _kept_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Newest good report pages, materialised once: the month check and the flattening both read them."""
-    return cut_lineage(newest_good_snapshots(read_table(spark, root, "access_reports")))
-
-
 def _monthly(spark: SparkSession, root: str) -> DataFrame:
-    pages = _kept_pages(spark, root)
+    pages = newest_good_snapshots(read_table(spark, root, "access_reports")).filter(F.col("period_kind") == "month")
     return ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months_of(pages))
 
 
@@ -128,11 +123,10 @@ def usage_monthly_report(spark: SparkSession, root: str, csv_path: str | None =
     full under a temporary name before it appears at ``csv_path``.  A one-space value is kept
     as written.  Fails with a clear error when fewer than two months exist.
     """
-    pages = _kept_pages(spark, root)
+    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
     if archive_root:
-        (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period_kind", "period").parquet(archive_root))
-    monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months_of(pages))
+        archive_pages(pages, archive_root)
+    monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages.filter(F.col("period_kind") == "month"))), months_of(pages))
     geo = _geolocated(spark, root, monthly)
     report = geo.select(
         "month", ops.month_date_text(F.col("month")).alias("date"), ops.product_of(F.col("folder")).alias("product"),
@@ -155,7 +149,7 @@ def usage_by_product_month(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_month_over_month(spark: SparkSession, root: str) -> DataFrame:
     """Each product's monthly hits beside the previous completed month's hits and the change."""
-    pages = _kept_pages(spark, root)
+    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
     months = cut_lineage(months_of(pages))
     prev = months.select("month", F.lag("month").over(Window.orderBy("month")).alias("prev_month"))
     monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages)), months).withColumn(

@@ -78,14 +78,18 @@ def parse_layers(document: str | None) -> dict:
 
 
 @F.pandas_udf(T.StringType())
-def layers_json(documents: pd.Series) -> pd.Series:
+def _layers_json(documents: pd.Series) -> pd.Series:
     return documents.map(lambda d: json.dumps(parse_layers(d)))
 
 
+#: Marked non-deterministic so that Spark never copies this costly step, for example into a filter.
+layers_json = _layers_json.asNondeterministic()
+
+
 def scan_layers(caps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(layers, rejects)``: one row per nested layer of good documents; rejected fetches with a reason."""
     fetched = caps.withColumn(
-        "_p", F.when(F.col("http_status") == 200, F.from_json(layers_json(F.col("document")), LAYERS_SCHEMA)))
+        "_p", F.from_json(layers_json(F.when(F.col("http_status") == 200, F.col("document"))), LAYERS_SCHEMA))
     reason = F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string"))
                     ).otherwise(F.col("_p.error"))
     fetched = fetched.withColumn("reason", reason)

@@ -9,6 +9,8 @@ cannot push predicates through a Python function.
 from __future__ import annotations
 
 import json
+import re
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,26 +28,24 @@ DECODED_SCHEMA = (
 
 CORNERS = ("ll", "lr", "ul", "ur")
 
-_LOADER = None
+#: Numbers as YAML writes them; the text itself is what Python's float reads.
+NUMBER = re.compile(r"[-+]?(\d[\d_]*(\.\d*)?|\.\d+)([eE][-+]?\d+)?")
 
 
+@lru_cache(maxsize=1)
 def _loader():
-    """A safe YAML loader that keeps timestamps as the text written (no date resolution)."""
-    global _LOADER
-    if _LOADER is None:
-        import yaml
+    """A safe YAML loader that keeps every scalar as the text written; only nulls are resolved."""
+    import yaml
 
-        base = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+    base = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
-        class TextTimeLoader(base):
-            pass
+    class TextLoader(base):
+        pass
 
-        TextTimeLoader.yaml_implicit_resolvers = {
-            k: [(tag, rx) for tag, rx in v if tag != "tag:yaml.org,2002:timestamp"]
-            for k, v in base.yaml_implicit_resolvers.items()
-        }
-        _LOADER = TextTimeLoader
-    return _LOADER
+    TextLoader.yaml_implicit_resolvers = {
+        k: kept for k, v in base.yaml_implicit_resolvers.items()
+        if (kept := [(tag, rx) for tag, rx in v if tag == "tag:yaml.org,2002:null"])}
+    return TextLoader
 
 
 class _Missing(Exception):
@@ -62,6 +62,8 @@ def _get(doc, *path):
 
 
 def _num(v, path):
+    if isinstance(v, str) and NUMBER.fullmatch(v):
+        return float(v.replace("_", ""))
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         raise _Missing(path + " (not a number)")
     return float(v)
@@ -95,7 +97,7 @@ def decode_document(body: str | None) -> dict:
         return {"error": "dataset document not found"}
     try:
         doc = yaml.load(body, Loader=_loader())
-    except yaml.YAMLError as exc:
+    except Exception as exc:  # explicit tags can raise anything; one document must not stop the others
         return {"error": f"malformed YAML: {type(exc).__name__}"}
     if not isinstance(doc, dict):
         return {"error": "document is not a YAML mapping"}
@@ -113,14 +115,6 @@ def decode_document(body: str | None) -> dict:
                 [_num(_get(doc, "extent", "coord", c, "lon"), c), _num(_get(doc, "extent", "coord", c, "lat"), c)]
                 for c in CORNERS],
         }
-        text_paths = {"id": ("id",), "product_type": ("product_type",), "center_dt": ("extent", "center_dt")}
-        if any(not isinstance(_get(doc, *path), str) for path in text_paths.values()) or not isinstance(
-                _get(proj, "spatial_reference"), str):
-            # Unquoted scalars such as 000123 were resolved to numbers; re-read them as written.
-            raw = yaml.load(body, Loader=getattr(yaml, "CBaseLoader", yaml.BaseLoader))
-            for field, path in text_paths.items():
-                rec[field] = _get(raw, *path)
-            rec["spatial_reference"] = _get(raw, "grid_spatial", "projection", "spatial_reference")
         bands = _get(doc, "image", "bands")
         if not isinstance(bands, dict):
             raise _Missing("image.bands (not a mapping)")
@@ -143,10 +137,14 @@ def decode_document(body: str | None) -> dict:
 
 
 @F.pandas_udf(T.StringType())
-def yaml_to_json(bodies: pd.Series) -> pd.Series:
+def _yaml_to_json(bodies: pd.Series) -> pd.Series:
     return bodies.map(lambda b: json.dumps(decode_document(b), separators=(",", ":")))
 
 
+#: Marked non-deterministic so that Spark never copies this costly step, for example into a filter.
+yaml_to_json = _yaml_to_json.asNondeterministic()
+
+
 def decode_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(bucket, key, body)`` rows to typed columns; failures keep their row with an error.
 

@@ -50,9 +50,6 @@ MANIFEST_COLUMNS = {
     "StorageClass": "storage_class",
 }
 
-#: Most data files one manifest may list (a manifest is a small JSON document).
-MAX_MANIFEST_FILES = 1_000_000
-
 
 def read_inventory_manifest(spark: SparkSession, manifest_path: str, files_root: str) -> DataFrame:
     """Listing rows from a bucket inventory delivered as a manifest of CSV files.
@@ -63,9 +60,7 @@ def read_inventory_manifest(spark: SparkSession, manifest_path: str, files_root:
     Returns the columns of the inventory table (unknown manifest columns are dropped).
     """
     manifest = spark.read.option("multiLine", "true").json(manifest_path)
-    info = manifest.select("fileSchema", F.size("files").alias("n")).collect()[0]
-    if info.n > MAX_MANIFEST_FILES:
-        raise ValueError(f"manifest lists {info.n} files, more than {MAX_MANIFEST_FILES}")
+    info = manifest.select("fileSchema").collect()[0]
     names = [c.strip() for c in info.fileSchema.split(",")]
     files = [r.key for r in manifest.select(F.explode("files.key").alias("key")).collect()]
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))

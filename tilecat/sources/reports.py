@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from tilecat.sources.tables import read_table
 
-FILES_SCHEMA = "Files map<string, array<string>>"
+FILES_SCHEMA = "Files map<string, string>"
+
+
+#: Most files, and so writing tasks, of one archived period.
+ARCHIVE_FILES = 16
 
 
 def newest_good_snapshots(reports: DataFrame) -> DataFrame:
     """Pages of the newest fully successful snapshot of every report key.
 
     A snapshot is the pages sharing ``report_key`` and ``fetched_at``; it is good when all of
-    its pages have status 200.  Older or failed snapshots never change the result.
+    its pages have status 200.  Older or failed snapshots never change the result.  Snapshots are
+    chosen from the narrow columns; page bodies are only read, never shuffled.
     """
-    pages = reports.distinct()
-    snaps = pages.groupBy("report_key", "fetched_at").agg(
+    snaps = reports.groupBy("report_key", "fetched_at").agg(
         F.min((F.col("http_status") == 200).cast("int")).alias("_good"))
     newest = snaps.filter(F.col("_good") == 1).groupBy("report_key").agg(F.max("fetched_at").alias("fetched_at"))
-    return pages.join(newest, ["report_key", "fetched_at"], "left_semi").select(
+    return reports.join(newest, ["report_key", "fetched_at"], "left_semi").select(
         "report_key", "period_kind", "period", "fetched_at", "page_id", "body")
 
 
@@ -32,20 +36,29 @@ def report_snapshot_archive(spark: SparkSession, root: str, archive_root: str |
     """
     kept = newest_good_snapshots(read_table(spark, root, "access_reports"))
     if archive_root:
-        (kept.repartition("period_kind", "period").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("period_kind", "period").parquet(archive_root))
+        archive_pages(kept, archive_root)
     return kept
 
 
+def archive_pages(pages: DataFrame, archive_root: str) -> None:
+    """Write report pages by period, replacing only the periods among them; several tasks share one period."""
+    (pages.repartition("period_kind", "period", F.pmod("page_id", F.lit(ARCHIVE_FILES))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period_kind", "period").parquet(archive_root))
+
+
 def _whole_number(text):
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
 def flatten_reports(pages: DataFrame) -> DataFrame:
-    """One row per entry of each page's ``Files`` object: folder, hits (slot 0), bytes (slot 1)."""
+    """One row per entry of each page's ``Files`` object: folder, hits (slot 0), bytes (slot 1).
+
+    Entries are read one by one; one that is no array has null counts.
+    """
     files = F.from_json("body", FILES_SCHEMA)["Files"]
     rows = pages.select("report_key", "period_kind", "fetched_at", "page_id",
-                        F.explode(files).alias("folder", "_v"))
+                        F.explode(files).alias("folder", "_entry")).withColumn(
+        "_v", F.from_json("_entry", "array<string>"))
     return rows.select(
         "report_key", "period_kind",
         F.regexp_extract("report_key", r"([^/]*)\.json$", 1).alias("month"),

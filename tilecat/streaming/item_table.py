@@ -9,8 +9,6 @@ never merged, so they cannot delete a row.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,17 +102,24 @@ def merge_events(spark: SparkSession, table_root: str, messages: DataFrame, tabl
     return merge_items(spark, table_root, item_updates(items), batch_id)
 
 
+def content_id(messages: DataFrame) -> str:
+    """A batch id that equal sets of messages share, in whatever order they come."""
+    row = F.xxhash64(*messages.columns)
+    n, total, mixed = messages.agg(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.bit_xor(F.xxhash64(row))).first()
+    return f"{n}-{int(total) % (1 << 64):016x}-{mixed % (1 << 64):016x}" if n else "empty"
+
+
 def item_table_upsert(spark: SparkSession, root: str, table_root: str | None = None, batches: int = 1) -> DataFrame:
     """Upsert the items announced by all queued events into the item table.
 
     The events are merged in ``batches`` slices (by message id) to bound the size of each merge;
-    with no ``table_root`` a fresh table is created in the shared work folder.
+    with no ``table_root`` a fresh table is created in the shared work folder.  A slice is named by
+    its content, so merging the same events into a table again changes nothing.
     """
     table_root = table_root or new_work_dir(spark, "item-table")
-    run = uuid.uuid4().hex[:8]
     events = read_table(spark, root, "object_events")
     result = None
     for i in range(batches):
         part = events.filter(F.pmod(F.xxhash64("message_id"), F.lit(batches)) == i) if batches > 1 else events
-        result = merge_events(spark, table_root, part, root, f"{run}-{i}")
+        result = merge_events(spark, table_root, part, root, content_id(part))
     return result
