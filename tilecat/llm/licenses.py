@@ -96,9 +96,15 @@ class TemplateAutomaton:
                 self.states[last].ends.add((number, end))
         for state in sorted(self.states[1:], key=lambda s: -s.length):
             self.states[state.link].ends |= state.ends
-        # phrases whose last word was just read, whatever came before them
-        self.complete = [[t for t, end in s.ends if t < self.n_phrases and end == len(self.templates[t])]
-                         for s in self.states]
+        # phrases whose last word was just read: a state's own, and those that are suffixes of its runs
+        self.complete: list[list[int]] = [[] for _ in self.states]
+        for number, words in enumerate(self.templates[:self.n_phrases]):
+            at = 0
+            for word in words:
+                at = self.states[at].next[self.vocabulary[word]]
+            self.complete[at].append(number)
+        for i in sorted(range(1, len(self.states)), key=lambda i: self.states[i].length):
+            self.complete[i] += self.complete[self.states[i].link]
         self.complete[0] = []
 
     def _extend(self, last: int, word: int) -> int:

@@ -28,7 +28,8 @@ from tilecat.llm.texts import map_texts, read_documents
 FIT_ROWS = 10_000
 #: Weights are kept for this many feature hashes.
 HASHES = 1 << 18
-#: Only features of at least so many fitted texts, whose mean grade is so many standard errors off, get a weight.
+#: Features get a weight if so many fitted texts have them and, for some threshold, the share of
+#: those texts above it is so many standard errors off.
 MIN_TEXTS, MIN_SIGMAS = 4, 4.0
 #: Texts are kept from this chance of the best grade on.
 KEEP_FROM = 0.5
@@ -71,12 +72,15 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     sizes = np.array([len(f) for f in features])
     columns, rows = np.concatenate(features), np.repeat(np.arange(len(features), dtype=np.int32), sizes)
     texts = np.bincount(columns, minlength=HASHES)
-    excess = np.bincount(columns, (grades - grades.mean())[rows], minlength=HASHES)
-    telling = (texts >= MIN_TEXTS) & (np.abs(excess) > MIN_SIGMAS * (grades.std() + 1e-9) * np.sqrt(texts))
-    kept = telling[columns]
-    used, columns = np.unique(columns[kept], return_inverse=True)
-    rows, n, levels = rows[kept], len(grades), int(grades.max(initial=1))
+    n, levels = len(grades), int(grades.max(initial=1))
     above = (grades[:, None] > np.arange(levels)).astype(float)
+    telling = np.zeros(HASHES, bool)
+    for higher in above.T:
+        excess = np.bincount(columns, (higher - higher.mean())[rows], minlength=HASHES)
+        telling |= np.abs(excess) > MIN_SIGMAS * (higher.std() + 1e-9) * np.sqrt(texts)
+    kept = (telling & (texts >= MIN_TEXTS))[columns]
+    used, columns = np.unique(columns[kept], return_inverse=True)
+    rows = rows[kept]
     start = np.log((1 - above.mean(0)).clip(1e-3) / above.mean(0).clip(1e-3))
     # thresholds are a first value and positive steps, so they stay in order
     values = np.concatenate([np.zeros(len(used)), start[:1], np.log(np.diff(start).clip(0.1))])
