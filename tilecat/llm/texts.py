@@ -90,7 +90,7 @@ def tokenizer_file(name: str, folder: str | None) -> bytes:
         return f.read()
 
 
-def codes_of(words: list[str], known: dict[str, bytes], encode: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+def codes_of(words: list, known: dict, encode: Callable[[list], Iterable[bytes]]) -> list[bytes]:
     """The code of each word; ``encode`` is asked once for each word that is not ``known`` yet."""
     found = list(map(known.get, words))
     if None in found:

@@ -61,14 +61,14 @@ class WordEncoder:
             self.letters = Tokenizer.from_buffer(tokenizer)
             self.letters.normalizer = None
             self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.known_letters: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.decode().split() if text.isascii() else [w.decode() for w in text.split()]
-        return b"".join(codes_of(words, self.known, self._encode_new))
+        return b"".join(codes_of(text.split(), self.known, self._encode_new))
 
-    def _encode_new(self, words: list[str]) -> list[bytes]:
+    def _encode_new(self, new: list[bytes]) -> list[bytes]:
+        words = [w.decode() for w in new]
         parts = [PLAIN_WORD.fullmatch(w) if self.letters else None for w in words]
         letters = iter(codes_of([m[1].lower() for m in parts if m], self.known_letters, partial(_packed, self.letters)))
         other = list({m[2] if m else w for w, m in zip(words, parts)})
