@@ -149,7 +149,7 @@ def test_word_encoder_equals_whole_text_encoding():
     encoder = token_files.word_encoder(tokenizer_file("word_bpe_49k.json", None))
     rng = random.Random(2)
     for _ in range(1500):
-        text = "".join(rng.choice(" aBÉ'sLl.,!\n漢́<|>é🙂ſµªΣİ\u0085") for _ in range(rng.randint(0, 25)))
+        text = "".join(rng.choice(" aBÉ'sLl.,!*$_`~[\n漢́<|>é🙂ſµªΣİ\u0085") for _ in range(rng.randint(0, 25)))
         assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == encoder.whole.encode(
             text, add_special_tokens=False).ids
 

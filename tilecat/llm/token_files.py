@@ -37,8 +37,8 @@ from tilecat.session import new_work_dir
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 #: Stands for a null document id in a file.
 NO_ID = -(2 ** 63)
-#: A word of Latin letters, with marks after it: letters and marks never share a token.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+#: A word of Latin letters, with ASCII marks other than the apostrophe after it: these never share a token.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
@@ -63,6 +63,7 @@ class WordEncoder:
             self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
         self.known_letters: dict[str, bytes] = {}
+        self.known_marks: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(codes_of(text.split(), self.known, self._encode_new))
@@ -72,7 +73,7 @@ class WordEncoder:
         parts = [PLAIN_WORD.fullmatch(w) if self.letters else None for w in words]
         letters = iter(codes_of([m[1].lower() for m in parts if m], self.known_letters, partial(_packed, self.letters)))
         other = list({m[2] if m else w for w, m in zip(words, parts)})
-        codes = dict(zip(other, _packed(self.whole, other)))
+        codes = dict(zip(other, codes_of(other, self.known_marks, partial(_packed, self.whole))))
         return [next(letters) + codes[m[2]] if m else codes[w] for w, m in zip(words, parts)]
 
 
