@@ -219,13 +219,17 @@ def event_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     return summary.join(pct, "month", "left").select("month", "messages", "p50", "p95", "max_lag", "late")
 
 
+def converted_items(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
+    """Items of all dataset documents that convert, with their ``product_ordinal``."""
+    docs = distinct_documents(read_table(spark, root, "dataset_docs")).filter(dataset_key_test(F.col("key"), registry))
+    items = items_of_documents(docs, registry, Site.load(spark, root)).filter(F.col("status") == "converted")
+    return items.withColumn("product_ordinal", registry.item_ordinal(F.col("key")))
+
+
 def product_temporal_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per product: converted datasets, distinct ids, time range and leaf catalogs."""
     registry = Registry.load(spark, root)
-    site = Site.load(spark, root)
-    docs = distinct_documents(read_table(spark, root, "dataset_docs")).filter(dataset_key_test(F.col("key"), registry))
-    items = items_of_documents(docs, registry, site).filter(F.col("status") == "converted")
-    items = items.withColumn("product_ordinal", registry.item_ordinal(F.col("key")))
+    items = converted_items(spark, root, registry)
     return items.groupBy("product_ordinal").agg(
         F.count(F.lit(1)).alias("datasets"), F.count_distinct("id").alias("distinct_ids"),
         F.min("datetime_utc").alias("first_at"), F.max("datetime_utc").alias("last_at"),

@@ -39,6 +39,7 @@ SCHEMAS = {
         "invocation_id string, function_name string, memory_mb int, invoked_at timestamp, log string"
     ),
     "key_lists": "list_name string, line_no bigint, line string",
+    "catalog_objects": "bucket string, key string, body string",
 }
 
 
