@@ -26,23 +26,22 @@ def archive_demand_report(spark: SparkSession, root: str, bucket: str = DEFAULT_
     """
     registry = Registry.load(spark, root)
 
-    def leaf(key: Column) -> Column:
-        return parent_key_expr(registry, key, registry.item_ordinal(key)).alias("parent_key")
-
     stored = raster_filter(inventory_scan(spark, root).filter(F.col("bucket") == bucket).withColumnRenamed(
-        "key", "folder")).select(leaf(F.col("folder")), F.lit(1).alias("objects"), F.col("size").alias("bytes"),
+        "key", "folder")).select("folder", F.lit(1).alias("objects"), F.col("size").alias("bytes"),
                                  F.lit(None).cast("bigint").alias("hits"), F.lit(None).cast("string").alias("month"))
     pages = newest_good_snapshots(read_table(spark, root, "access_reports")).filter(F.col("period_kind") == "month")
     months = months_of(pages)
     recent = [r.month for r in months.orderBy(F.desc("month")).limit(RECENT_MONTHS).collect()]
     fetched = monthly_totals(raster_filter(flatten_reports(pages)), months).select(
-        leaf(F.col("folder")), F.lit(0).alias("objects"), F.lit(None).cast("bigint").alias("bytes"), "hits", "month")
+        "folder", F.lit(0).alias("objects"), F.lit(None).cast("bigint").alias("bytes"), "hits", "month")
 
     def total(values: Column, name: str) -> Column:
         return F.coalesce(F.sum(values), F.lit(0)).cast("bigint").alias(name)
 
+    files = stored.unionByName(fetched).withColumn("_ordinal", registry.item_ordinal(F.col("folder"))).filter(
+        F.col("_ordinal").isNotNull()).withColumn("parent_key", parent_key_expr(registry, F.col("folder"), F.col("_ordinal")))
     # keys of no catalog are one group, dropped by its count: a filter on the key would repeat the template matching
-    return stored.unionByName(fetched).groupBy("parent_key").agg(
+    return files.groupBy("parent_key").agg(
         total(F.col("objects"), "objects"), total(F.col("bytes"), "bytes"), total(F.col("hits"), "hits"),
         total(F.when(F.col("month").isin(recent), F.col("hits")), "recent_hits"),
         F.max(F.when(F.col("hits") > 0, F.col("month"))).alias("last_month"),
