@@ -117,9 +117,9 @@ def write_tree(docs: DataFrame, output_root: str, error_path: str | None = None)
 
 
 def tree_keys(spark: SparkSession, root: str, list_name: str | None = None, keys: list[str] | None = None,
-              bucket: str = DEFAULT_BUCKET) -> DataFrame:
+              bucket: str = DEFAULT_BUCKET, listing: DataFrame | None = None) -> DataFrame:
     """Keys to build a tree from, by precedence: a key-list file, then explicit keys, then the
-    whole inventory (all buckets)."""
+    whole inventory (all buckets), or ``listing`` in its place."""
     if list_name is not None:
         rows = key_list_scan(spark, root).filter(F.col("list_name") == list_name).select(
             F.lit(bucket).alias("bucket"), "key", F.lit(None).cast("timestamp").alias("last_modified")).distinct()
@@ -127,16 +127,16 @@ def tree_keys(spark: SparkSession, root: str, list_name: str | None = None, keys
         rows = spark.createDataFrame([(bucket, k.strip()) for k in keys], "bucket string, key string").select(
             "bucket", "key", F.lit(None).cast("timestamp").alias("last_modified")).distinct()
     else:
-        rows = inventory_scan(spark, root)
+        rows = inventory_scan(spark, root, listing=listing)
     return rows
 
 
 def catalog_tree_full(spark: SparkSession, root: str, output_root: str | None = None,
                       error_root: str | None = None, list_name: str | None = None,
-                      keys: list[str] | None = None) -> DataFrame:
+                      keys: list[str] | None = None, listing: DataFrame | None = None) -> DataFrame:
     """The whole catalog tree of the bucket: one collection, mid-level or leaf document per catalog.
 
-    The keys come from the inventory, or from a key-list file (``list_name``) or explicit
+    The keys come from the inventory (or ``listing``, rows of its form), or from a key-list file (``list_name``) or explicit
     ``keys`` when given.  With ``output_root`` every body is written to its catalog key
     (children first); without it the run is dry and only returns the rows.  Keys whose
     templates do not match, and catalogs with more than one parent, are written to
@@ -144,7 +144,7 @@ def catalog_tree_full(spark: SparkSession, root: str, output_root: str | None =
     """
     products, reg = _registry(spark, root)
     site = Site.load(spark, root)
-    prefixes = ops.catalog_prefixes(ops.product_yaml_filter(tree_keys(spark, root, list_name, keys), reg), reg)
+    prefixes = ops.catalog_prefixes(ops.product_yaml_filter(tree_keys(spark, root, list_name, keys, listing=listing), reg), reg)
     edges = ops.catalog_edges(prefixes)
     docs = _documents_from_edges(edges, products, reg, site)
     if error_root:
@@ -183,7 +183,8 @@ def touched_catalogs(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
 
 
 def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_store: str | None = None,
-                             output_root: str | None = None, mode: str = "merge") -> DataFrame:
+                             output_root: str | None = None, mode: str = "merge",
+                             listing: DataFrame | None = None) -> DataFrame:
     """Rewrite only the catalogs that keys changed after ``cutoff`` touch.
 
     The stored edge table (``edge_store``, Parquet) is what earlier runs left; without one it is
@@ -191,7 +192,8 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     catalogs are re-rendered from stored plus new links, and, when ``edge_store`` is given, the
     merged edges are saved beside it (``<edge_store>_next``) as the next version.
     ``mode='replace'`` renders touched catalogs from the new links only.  Without a cut-off the
-    start of the month of the latest inventory change is used.
+    start of the month of the latest inventory change is used.  ``listing`` stands in for the
+    inventory table.
     """
     if mode not in ("merge", "replace"):
         raise ValueError("mode must be 'merge' or 'replace'")
@@ -199,7 +201,7 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     site = Site.load(spark, root)
     if cutoff is None:
         cutoff = default_cutoff(spark, root)
-    selected = ops.product_yaml_filter(inventory_scan(spark, root), reg)
+    selected = ops.product_yaml_filter(inventory_scan(spark, root, listing=listing), reg)
     keyed = cut_lineage(ops.catalog_prefixes(selected, reg, keep=("last_modified",)).withColumn(
         "_new", F.coalesce(F.col("last_modified") > parse_utc_literal(cutoff), F.lit(False))))
     new_edges = ops.catalog_edges(keyed.filter(F.col("_new")))
@@ -354,14 +356,14 @@ def request_batches(spark: SparkSession, root: str, batch_size: int = 10) -> Dat
 
 
 def stale_catalog_select(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET, prefix: str = "",
-                         mode: str = "prefix") -> DataFrame:
+                         mode: str = "prefix", listing: DataFrame | None = None) -> DataFrame:
     """``catalog.json`` objects of ``bucket`` under ``prefix`` that a clean-up would delete.
 
     ``mode='prefix'`` needs the key to start with the prefix; ``'substring'`` to contain it.
     """
     if mode not in ("prefix", "substring"):
         raise ValueError("mode must be 'prefix' or 'substring'")
-    inv = inventory_scan(spark, root).filter(F.col("bucket") == bucket)
+    inv = inventory_scan(spark, root, listing=listing).filter(F.col("bucket") == bucket)
     key = F.col("key")
     match = F.startswith(key, F.lit(prefix)) if mode == "prefix" else F.contains(key, F.lit(prefix))
     return inv.filter(ops.is_catalog_object(key) & match).select("bucket", "key").distinct()
@@ -369,7 +371,7 @@ def stale_catalog_select(spark: SparkSession, root: str, bucket: str = DEFAULT_B
 
 def stale_catalog_cleanup(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET, prefix: str = "",
                           mode: str = "prefix", batch_size: int = 1000, delete_batch=None,
-                          failure_path: str | None = None) -> DataFrame:
+                          failure_path: str | None = None, listing: DataFrame | None = None) -> DataFrame:
     """Plan (and optionally apply) bulk deletion of stale ``catalog.json`` objects.
 
     The plan assigns every selected key to a request batch of at most ``batch_size`` keys,
@@ -377,7 +379,7 @@ def stale_catalog_cleanup(spark: SparkSession, root: str, bucket: str = DEFAULT_
     is returned.  With it, one request per batch is sent from the executors:
     ``delete_batch(bucket, keys) -> failed_keys``; failed keys are written to ``failure_path``.
     """
-    plan = assign_batches(stale_catalog_select(spark, root, bucket, prefix, mode), batch_size)
+    plan = assign_batches(stale_catalog_select(spark, root, bucket, prefix, mode, listing), batch_size)
     if delete_batch is not None:
         failures = apply_batches(plan, delete_batch)
         if failure_path:
@@ -429,7 +431,8 @@ def event_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_backfill_messages(spark: SparkSession, root: str, list_name: str | None = None, cutoff=None,
-                              bucket: str = DEFAULT_BUCKET, queue_dir: str | None = None) -> DataFrame:
+                              bucket: str = DEFAULT_BUCKET, queue_dir: str | None = None,
+                              listing: DataFrame | None = None) -> DataFrame:
     """One object-created message per selected dataset key, in batches of ten.
 
     With ``list_name`` the keys are the ``.yaml`` lines of that key list; otherwise the product
@@ -443,7 +446,7 @@ def catalog_backfill_messages(spark: SparkSession, root: str, list_name: str | N
             F.lit(bucket).alias("bucket"), "key")
     else:
         _, reg = _registry(spark, root)
-        keys = ops.product_yaml_filter(inventory_scan(spark, root, modified_after=cutoff), reg).filter(
+        keys = ops.product_yaml_filter(inventory_scan(spark, root, modified_after=cutoff, listing=listing), reg).filter(
             F.col("bucket") == bucket).select("bucket", "key")
     keys = keys.distinct()
     msgs = assign_batches(keys, 10).join(encode_bodies(keys), ["bucket", "key"]).select(

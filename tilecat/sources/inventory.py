@@ -28,13 +28,13 @@ def scan_inventory(inventory: DataFrame) -> DataFrame:
     return spread(rows, "bucket", "key").distinct()
 
 
-def inventory_scan(spark: SparkSession, root: str, modified_after=None) -> DataFrame:
-    """Typed inventory rows with decoded keys.
+def inventory_scan(spark: SparkSession, root: str, modified_after=None, listing: DataFrame | None = None) -> DataFrame:
+    """Typed inventory rows with decoded keys, from the inventory table or from ``listing`` when given.
 
     ``modified_after`` keeps objects modified strictly after that time; it is applied to the
     listing rows before de-duplication (copies are identical), so it reaches the Parquet scan.
     """
-    rows = read_table(spark, root, "bucket_inventory")
+    rows = read_table(spark, root, "bucket_inventory") if listing is None else listing
     if modified_after is not None:
         rows = rows.filter(F.col("last_modified") > parse_utc_literal(modified_after))
     return scan_inventory(rows)
@@ -49,6 +49,12 @@ MANIFEST_COLUMNS = {
     "ETag": "e_tag",
     "StorageClass": "storage_class",
 }
+MANIFEST = "sourceBucket string, fileSchema string, files array<struct<key: string>>"
+
+
+def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """The one row of a listing's manifest: its bucket, column order and data files."""
+    return spark.read.schema(MANIFEST).option("multiLine", "true").json(manifest_path)
 
 
 def read_inventory_manifest(spark: SparkSession, manifest_path: str, files_root: str) -> DataFrame:
@@ -57,18 +63,19 @@ def read_inventory_manifest(spark: SparkSession, manifest_path: str, files_root:
     The manifest (JSON) names the CSV column order in ``fileSchema`` and the data files in
     ``files[].key``, relative to ``files_root``.  The CSV files are read in parallel with an
     explicit all-text schema in that column order, then typed; gzip files are read as such.
-    Returns the columns of the inventory table (unknown manifest columns are dropped).
+    Returns the columns of the inventory table (unknown manifest columns are dropped).  Files
+    without a bucket column list the manifest's bucket; a missing file is an error at once.
     """
-    manifest = spark.read.option("multiLine", "true").json(manifest_path)
-    info = manifest.select("fileSchema").collect()[0]
+    manifest = read_manifest(spark, manifest_path)
+    info = manifest.select("sourceBucket", "fileSchema").collect()[0]
     names = [c.strip() for c in info.fileSchema.split(",")]
     files = [r.key for r in manifest.select(F.explode("files.key").alias("key")).collect()]
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    raw = spark.read.schema(schema).option("header", "false").csv(
+    raw = spark.read.schema(schema).option("header", "false").option("escape", '"').csv(
         [f"{files_root.rstrip('/')}/{k}" for k in files])
     cols = {MANIFEST_COLUMNS[n]: F.col(f"c{i}") for i, n in enumerate(names) if n in MANIFEST_COLUMNS}
     typed = {
-        "bucket": cols.get("bucket"), "key": cols.get("key"),
+        "bucket": cols.get("bucket", F.lit(info.sourceBucket)), "key": cols.get("key"),
         "size": cols["size"].try_cast("bigint") if "size" in cols else None,
         "last_modified": parse_utc(cols["last_modified"]) if "last_modified" in cols else None,
         "e_tag": cols.get("e_tag"), "storage_class": cols.get("storage_class"),
