@@ -6,6 +6,7 @@ import base64
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_items import DOC
@@ -106,3 +107,47 @@ def test_documents_are_parsed_in_one_step(spark, sf001):
     for job in jobs:
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1, job.__name__
+
+
+def test_stray_percent_signs_stay_and_the_rest_is_decoded(spark):
+    from tilecat.functions.urls import decode_event_key, decode_listing_key
+
+    df = spark.createDataFrame([("a+b%20c 100%_x%C3%A9.yaml%",), ("%%41%zz+",), (None,)], "k string")
+    got = [tuple(r) for r in df.select(decode_event_key(F.col("k")), decode_listing_key(F.col("k"))).collect()]
+    assert got == [("a b c 100%_xé.yaml%", "a+b c 100%_xé.yaml%"), ("%A%zz ", "%A%zz+"), (None, None)]
+
+
+def test_bodies_are_json_as_a_whole(spark):
+    record = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"k"}}}]}'
+    bodies = {record: None, record + ",7": "malformed", record + "] x [1": "malformed", record + "}": "malformed",
+              '{"a":1,"a":2,' + record[1:]: None, " 5 ": "no_records", "": "malformed", "[1,2]": "no_records",
+              "{'a':1}": "malformed", '{"a":1,"a":"it\'s \\" so"}': "no_records", '{"a":"x\ny"}': "malformed", '{"a":1': "malformed", "null": "no_records", '{\n"Records":[]}\n': "none left"}
+    rows = [(b, 1, None, b) for b in bodies]
+    df = spark.createDataFrame(rows, "message_id string, receive_count int, received_at timestamp, body string")
+    got = {r.message_id: r.reason for r in decode_events(df).collect()}
+    assert got == {b: reason for b, reason in bodies.items() if reason != "none left"}
+
+
+def test_layers_nested_thousands_deep(spark):
+    from tilecat.sources.capabilities import parse_layers
+
+    text = "<C><G><Layer><Title>0</Title>" + "".join(f"<Layer><Title>{i}</Title>" for i in range(1, 5000)) + "</Layer>" * 5000 + "</G></C>"
+    layers = parse_layers(text)["layers"]
+    assert len(layers) == 4999 and [x["depth"] for x in layers] == list(range(1, 5000))
+    assert [x["parent_title"] for x in layers] == [str(i) for i in range(4999)]
+    siblings = "<C><Layer><Layer><Name>a</Name><Layer><Name>b</Name></Layer></Layer><Layer><Name>c</Name></Layer></Layer></C>"
+    assert [(x["name"], x["depth"], x["parent_index"]) for x in parse_layers(siblings)["layers"]] == [("a", 1, None), ("b", 2, 0), ("c", 1, None)]
+
+
+def test_quotes_in_published_csv_are_doubled(spark, tmp_root):
+    import csv
+
+    from tilecat.sinks.csv import publish_single_csv
+
+    rows = [('say "hi", there', " "), ("back\\slash", "two\nlines"), ('"', "")]
+    path = publish_single_csv(spark.createDataFrame(rows, "a string, b string").coalesce(1), f"{tmp_root}/x.csv", ["a", "b"], f"{tmp_root}/p")
+    with open(path, newline="") as f:
+        assert [tuple(r) for r in csv.reader(f)] == [("a", "b"), *rows]
+    with pytest.raises(FileExistsError):
+        publish_single_csv(spark.range(1), path, ["id"], f"{tmp_root}/q")
+    assert not os.path.exists(f"{tmp_root}/q")

@@ -6,17 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def decode_listing_key(key: Column) -> Column:
-    """Decode an inventory key: ``%XX`` sequences are UTF-8 bytes and ``+`` stays ``+``.
+def _escaped(key: Column) -> Column:
+    """``key`` with every ``%`` that starts no ``%XX`` sequence made one that stands for itself."""
+    return F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25")
+
 
-    A key with a malformed escape is kept as listed.
-    """
-    return F.coalesce(F.try_url_decode(F.regexp_replace(key, r"\+", "%2B")), key)
+def decode_listing_key(key: Column) -> Column:
+    """Decode an inventory key: ``%XX`` sequences are UTF-8 bytes, ``+`` and other ``%`` stay."""
+    return F.coalesce(F.try_url_decode(F.regexp_replace(_escaped(key), r"\+", "%2B")), key)
 
 
 def decode_event_key(key: Column) -> Column:
-    """Decode a key from an object-created event: ``+`` is a space, ``%XX`` are UTF-8 bytes."""
-    return F.coalesce(F.try_url_decode(key), key)
+    """Decode a key from an object-created event: ``+`` is a space, ``%XX`` are UTF-8 bytes, other ``%`` stay."""
+    return F.coalesce(F.try_url_decode(_escaped(key)), key)
 
 
 def encode_event_key(key: Column) -> Column:

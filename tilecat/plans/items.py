@@ -14,7 +14,7 @@ from tilecat.operators import items as ops
 from tilecat.operators.catalog import dataset_key_test
 from tilecat.operators.percentiles import nearest_rank
 from tilecat.plans.catalog import parent_key_expr
-from tilecat.session import cut_lineage, spread
+from tilecat.session import broadcast_if_small, cut_lineage, spread
 from tilecat.sinks.objects import write_objects
 from tilecat.sources.dataset_docs import decode_documents, distinct_documents
 from tilecat.sources.events import decode_events
@@ -122,13 +122,13 @@ def announced_dataset_keys(records: DataFrame, registry: Registry) -> DataFrame:
 
 def announced_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Only the documents of ``keys``, so that no other body is shuffled when the keys are few."""
-    return docs.join(keys.select("bucket", "key"), ["bucket", "key"], "left_semi")
+    return docs.join(broadcast_if_small(keys.select("bucket", "key")), ["bucket", "key"], "left_semi")
 
 
 def event_document_join(spark: SparkSession, root: str) -> DataFrame:
     """Each announced dataset key with its document, or marked missing."""
     registry = Registry.load(spark, root)
-    keys = announced_dataset_keys(event_decode(spark, root), registry)
+    keys = cut_lineage(announced_dataset_keys(event_decode(spark, root), registry))
     docs = distinct_documents(announced_documents(read_table(spark, root, "dataset_docs"), keys))
     return keys.join(docs.withColumn("found", F.lit(True)), ["bucket", "key"], "left").select(
         "bucket", "key", F.coalesce("found", F.lit(False)).alias("found"), "body", "deliveries")
@@ -137,9 +137,9 @@ def event_document_join(spark: SparkSession, root: str) -> DataFrame:
 def items_of_events(records: DataFrame, docs: DataFrame, registry: Registry, site: Site) -> DataFrame:
     """Items of the distinct dataset keys announced by ``records``; missing documents are errors.
 
-    The announced keys meet the documents in one left join on (bucket, key).
+    The announced keys are stored, as they are read three times, and meet the documents in one left join.
     """
-    keys = spread(announced_dataset_keys(records, registry), "bucket", "key")
+    keys = cut_lineage(spread(announced_dataset_keys(records, registry), "bucket", "key"))
     joined = keys.join(distinct_documents(announced_documents(docs, keys)), ["bucket", "key"], "left")
     return items_of_documents(joined, registry, site, keep=("deliveries", "first_seen", "last_seen"))
 
@@ -164,11 +164,12 @@ def stac_items_from_events(spark: SparkSession, root: str, output_root: str | No
 def status_counts(records: DataFrame, items: DataFrame, registry: Registry) -> DataFrame:
     """Records by outcome: every decoded record is converted, error or skipped."""
     status = items.select("bucket", "key", F.col("status").alias("_item_status"))
-    keyed = records.withColumn("_dataset", F.col("reason").isNull() & dataset_key_test(F.col("key"), registry))
-    joined = keyed.join(status, ["bucket", "key"], "left")
-    outcome = F.when(~F.coalesce(F.col("_dataset"), F.lit(False)), F.lit("skipped")).otherwise(
-        F.coalesce(F.col("_item_status"), F.lit("error")))
-    return joined.withColumn("status", outcome).groupBy("status").agg(
+    is_dataset = F.coalesce(F.col("reason").isNull() & dataset_key_test(F.col("key"), registry), F.lit(False))
+    # records of no dataset have no item; many share a null key, so they stay out of the join
+    kept = records.filter(is_dataset).join(status, ["bucket", "key"], "left").select(
+        "bucket", "key", F.coalesce("_item_status", F.lit("error")).alias("status"))
+    skipped = records.filter(~is_dataset).select("bucket", "key", F.lit("skipped").alias("status"))
+    return kept.unionByName(skipped).groupBy("status").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("bucket", "key").alias("distinct_keys"))
 
 

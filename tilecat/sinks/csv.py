@@ -26,8 +26,6 @@ def publish_single_csv(df: DataFrame, target: str, header: list[str], parts_dir:
     ``target`` must not exist yet; ``parts_dir`` is a fresh folder for the intermediate parts,
     which are removed once the file is complete.
     """
-    (df.write.mode("errorifexists").option("header", "false").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "").csv(parts_dir))
     spark = df.sparkSession
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
@@ -35,6 +33,8 @@ def publish_single_csv(df: DataFrame, target: str, header: list[str], parts_dir:
     fs = parts_path.getFileSystem(conf)
     if fs.exists(jvm.org.apache.hadoop.fs.Path(target)):
         raise FileExistsError(f"{target} already exists")
+    (df.write.mode("errorifexists").option("header", "false").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "").csv(parts_dir))
     names = sorted(st.getPath().getName() for st in fs.listStatus(parts_path)
                    if st.getPath().getName().startswith("part-"))
     tmp = jvm.org.apache.hadoop.fs.Path(target + ".inprogress")

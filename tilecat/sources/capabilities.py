@@ -49,31 +49,23 @@ def parse_layers(document: str | None) -> dict:
     except ET.ParseError as exc:
         return {"error": f"malformed XML: {exc}", "layers": None}
     layers = []
-
-    def walk(el, depth, parent_index, parent_title):
-        for c in el:
-            if _local(c.tag) != "Layer":
-                continue
-            idx = None
-            if depth >= 1:
-                idx = len(layers)
-                dim = _child(c, "Dimension")
-                layers.append({
-                    "depth": depth, "parent_index": parent_index, "parent_title": parent_title,
-                    "name": _text(_child(c, "Name")), "title": _text(_child(c, "Title")),
-                    "dim_name": None if dim is None else dim.get("name"),
-                    "dim_text": _text(dim),
-                })
-            walk(c, depth + 1, idx, _text(_child(c, "Title")))
-
-    def find_outer(el):
-        for c in el:
-            if _local(c.tag) == "Layer":
-                walk(c, 1, None, _text(_child(c, "Title")))
-            else:
-                find_outer(c)
-
-    find_outer(root)
+    # (element, number of layers around it, index and title of the layer around it), next one last
+    waiting = [(root, 0, None, None)]
+    while waiting:
+        el, depth, parent_index, parent_title = waiting.pop()
+        if _local(el.tag) != "Layer":
+            waiting += [(c, 0, None, None) for c in reversed(el)]
+            continue
+        title, index = _text(_child(el, "Title")), None
+        if depth:
+            index = len(layers)
+            dim = _child(el, "Dimension")
+            layers.append({
+                "depth": depth, "parent_index": parent_index, "parent_title": parent_title,
+                "name": _text(_child(el, "Name")), "title": title,
+                "dim_name": None if dim is None else dim.get("name"), "dim_text": _text(dim),
+            })
+        waiting += [(c, depth + 1, index, title) for c in reversed(el) if _local(c.tag) == "Layer"]
     return {"error": None, "layers": layers}
 
 

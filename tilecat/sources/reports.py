@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilecat.session import broadcast_if_small
 from tilecat.sources.tables import read_table
 
 FILES_SCHEMA = "Files map<string, string>"
@@ -24,7 +25,7 @@ def newest_good_snapshots(reports: DataFrame) -> DataFrame:
     snaps = reports.groupBy("report_key", "fetched_at").agg(
         F.min((F.col("http_status") == 200).cast("int")).alias("_good"))
     newest = snaps.filter(F.col("_good") == 1).groupBy("report_key").agg(F.max("fetched_at").alias("fetched_at"))
-    return reports.join(newest, ["report_key", "fetched_at"], "left_semi").select(
+    return reports.join(broadcast_if_small(newest), ["report_key", "fetched_at"], "left_semi").select(
         "report_key", "period_kind", "period", "fetched_at", "page_id", "body")
 
 
