@@ -76,6 +76,11 @@ def items_of_documents(docs: DataFrame, registry: Registry, site: Site, keep: tu
                            keep)
 
 
+def corpus_items(documents: DataFrame, registry: Registry, site: Site) -> DataFrame:
+    """STAC items of the documents (``bucket``, ``key``, ``body``) whose key is a dataset key."""
+    return items_of_documents(distinct_documents(documents).filter(dataset_key_test(F.col("key"), registry)), registry, site)
+
+
 def write_items(items: DataFrame, output_root: str | None, error_root: str | None) -> None:
     """Write converted item bodies to their item keys; error rows to an error table."""
     if error_root:

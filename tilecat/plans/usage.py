@@ -102,10 +102,14 @@ def tile_centroid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _geolocated(spark: SparkSession, root: str, monthly: DataFrame) -> DataFrame:
+    return _with_tiles(monthly, read_table(spark, root, "tile_grid"))
+
+
+def _with_tiles(monthly: DataFrame, grid: DataFrame) -> DataFrame:
     lat, lon = ops.lat_lon(F.col("folder"))
     rows = monthly.select("*", ops.spatial_id(F.col("folder")).alias("spatial_id"), lat.alias("lat"),
                           lon.alias("lon"))
-    return ops.geolocate(rows, ops.tile_centroids(tile_grid_scan(spark, root)))
+    return ops.geolocate(rows, ops.tile_centroids(scan_grid(grid)))
 
 
 def usage_geolocate(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +118,14 @@ def usage_geolocate(spark: SparkSession, root: str) -> DataFrame:
         "month", "folder", "spatial_id", "lat", "lon", "matched")
 
 
+def monthly_report(pages: DataFrame, grid: DataFrame) -> DataFrame:
+    """The geolocated monthly download table from report pages and tile grid features."""
+    monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages.filter(F.col("period_kind") == "month"))), months_of(pages))
+    return _with_tiles(monthly, grid).select(
+        "month", ops.month_date_text(F.col("month")).alias("date"), ops.product_of(F.col("folder")).alias("product"),
+        "spatial_id", "lat", "lon", "hits", ops.gigabytes(F.col("bytes")).alias("gb"), "folder")
+
+
 def usage_monthly_report(spark: SparkSession, root: str, csv_path: str | None = None,
                          archive_root: str | None = None) -> DataFrame:
     """The geolocated monthly download table of raster files for every completed month.
@@ -126,11 +138,7 @@ def usage_monthly_report(spark: SparkSession, root: str, csv_path: str | None =
     pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
     if archive_root:
         archive_pages(pages, archive_root)
-    monthly = ops.monthly_totals(ops.raster_filter(flatten_reports(pages.filter(F.col("period_kind") == "month"))), months_of(pages))
-    geo = _geolocated(spark, root, monthly)
-    report = geo.select(
-        "month", ops.month_date_text(F.col("month")).alias("date"), ops.product_of(F.col("folder")).alias("product"),
-        "spatial_id", "lat", "lon", "hits", ops.gigabytes(F.col("bytes")).alias("gb"), "folder")
+    report = monthly_report(pages, read_table(spark, root, "tile_grid"))
     if csv_path:
         out = report.orderBy("month", "folder").select(
             "date", "product", "spatial_id", F.col("lat").alias("Lat"), F.col("lon").alias("Lon"),
