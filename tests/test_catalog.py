@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -278,16 +279,46 @@ def test_cut_off_is_strict_and_zone_less_means_utc(spark):
 
 
 def test_incremental_with_a_stored_edge_table(spark, sf001, tmp_root):
-    from tilecat.functions.registry import Registry
-
-    cutoff = dt.datetime(2025, 1, 1, tzinfo=UTC)
-    reg = Registry.load(spark, sf001)
-    store = os.path.join(tmp_root, "edges")
-    old = plans.inventory_scan(spark, sf001).filter(F.col("last_modified") <= F.lit(cutoff))
-    ops.catalog_edges(ops.catalog_prefixes(ops.product_yaml_filter(old, reg), reg)).write.parquet(store)
-    with_store = plans.catalog_tree_incremental(spark, sf001, cutoff=cutoff, edge_store=store)
-    without = plans.catalog_tree_incremental(spark, sf001, cutoff=cutoff)
-    cols = ["catalog_key", "kind", "body"]
-    assert sorted(map(tuple, with_store.select(*cols).collect())) == sorted(map(tuple, without.select(*cols).collect()))
-    merged = spark.read.parquet(store + "_next")
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, plans.catalog_edges(spark, sf001).collect()))
+    store, columns = f"{tmp_root}/edges", ["catalog_key", "kind", "body"]
+
+    def run(cutoff, **options):
+        return sorted(map(tuple, plans.catalog_tree_incremental(spark, sf001, cutoff, **options).select(*columns).collect()))
+
+    def files():
+        return {os.path.join(folder, n) for folder, _, names in os.walk(store) for n in names if n.endswith(".parquet")}
+
+    early, late = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2025, 6, 1, tzinfo=UTC)
+    assert run(early, edge_store=store) == run(early)
+    everything = sorted(map(tuple, plans.catalog_edges(spark, sf001).collect()))
+    assert sorted(map(tuple, plans.stored_edges(spark, store).collect())) == everything
+    before = files()
+    assert run(late, edge_store=store) == run(late) and files() == before  # its links are known already
+
+
+def test_incremental_reads_and_writes_touched_partitions_only(spark, sf001, tmp_root):
+    store = f"{tmp_root}/edges"
+    edges = plans.catalog_edges(spark, sf001)
+    plans.add_edges(edges, store)
+    touched = edges.select("kind", "prefix").orderBy("prefix", "kind").limit(2)
+    some = plans.stored_edges(spark, store, touched)
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(edge_bucket" in plan or "PartitionFilters: [edge_bucket" in plan
+    wanted = edges.join(touched, ["kind", "prefix"], "left_semi").select(*edges.columns)
+    assert wanted.exceptAll(some).count() == 0 and some.count() < edges.count()
+    before = {d: len(os.listdir(f"{store}/{d}")) for d in os.listdir(store) if "=" in d}
+    plans.add_edges(touched.selectExpr("kind", "prefix", "'p' AS parent", "'new' AS target"), store)
+    grown = {d for d in before if len(os.listdir(f"{store}/{d}")) > before[d]}
+    assert 1 <= len(grown) <= 2
+
+
+def test_catalogs_that_cannot_be_written_are_an_error(spark, sf001, tmp_root):
+    store = f"{tmp_root}/edges"
+    cutoff = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    plans.catalog_tree_incremental(spark, sf001, "2999-01-01", edge_store=store)
+    with open(f"{tmp_root}/out", "w"):  # a file where the output folder should be
+        pass
+    before = plans.stored_edges(spark, store).count()
+    with pytest.raises(OSError, match="could not be written"):
+        plans.catalog_tree_incremental(spark, sf001, cutoff, store, f"{tmp_root}/out", error_root=f"{tmp_root}/errors")
+    assert spark.read.parquet(f"{tmp_root}/errors/write_errors").count() > 0
+    assert plans.stored_edges(spark, store).count() == before

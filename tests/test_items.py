@@ -372,16 +372,25 @@ def test_unquoted_scalars_keep_their_text():
     assert rec["geo_ref_points"][0] == [-500000.0, -2300000.0]
 
 
-def test_item_table_merge_is_idempotent_per_batch(spark, sf001, tmp_root):
-    from tilecat.streaming.item_table import merge_events
+def test_item_table_is_the_same_after_any_splits(spark, sf001, tmp_root):
     from tilecat.sources.tables import read_table
+    from tilecat.streaming.item_table import merge_events
 
-    table = os.path.join(tmp_root, "items_table")
-    events = read_table(spark, sf001, "object_events")
-    first = merge_events(spark, table, events, sf001, "b1")
-    again = merge_events(spark, table, events, sf001, "b1")
-    cols = first.columns
-    assert sorted(map(tuple, first.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
+    table = f"{tmp_root}/items_table"
+    rows = sorted(map(str, item_table_upsert(spark, sf001, table, batches=2).collect()))
+    assert sorted(map(str, item_table_upsert(spark, sf001, table, batches=3).collect())) == rows
+    records = [r for r in plans.event_decode(spark, sf001).collect() if r.reason is None]
+    for r in item_table_upsert(spark, sf001).collect():
+        mine = [x.received_at for x in records if (x.bucket, x.key) == (r.bucket, r.key)]
+        assert (r.first_seen, r.last_seen, r.deliveries) == (min(mine), max(mine), len(mine))
+
+    def files():
+        return {os.path.join(d, n) for d, _, names in os.walk(table) for n in names if n.endswith(".parquet")}
+
+    before = files()
+    one = next(r.message_id for r in records if r.key.endswith(".yaml"))
+    merge_events(spark, table, read_table(spark, sf001, "object_events").filter(F.col("message_id") == one), sf001)
+    assert 0 < len(before - files()) <= 4 and len(before & files()) > 10
 
 
 def test_item_table_upsert_twice_changes_nothing(spark, sf001, tmp_root):

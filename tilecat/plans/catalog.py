@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilecat.functions.paths import base_name, item_key
@@ -15,7 +15,7 @@ from tilecat.functions.times import parse_utc_literal
 from tilecat.functions.urls import encode_event_key
 from tilecat.operators import catalog as ops
 from tilecat.operators.batches import request_batches as assign_batches
-from tilecat.session import cut_lineage
+from tilecat.session import cut_lineage, folder_exists
 from tilecat.sinks.objects import write_objects
 from tilecat.sources.inventory import DEFAULT_BUCKET, inventory_scan, key_list_scan
 from tilecat.sources.tables import read_table
@@ -182,18 +182,45 @@ def touched_catalogs(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     )
 
 
+#: Partitions of a stored edge table, and the most files that one run adds to a partition.
+EDGE_BUCKETS, EDGE_FILES = 256, 8
+
+
+def _edge_bucket() -> Column:
+    """The partition that holds all links of a catalog."""
+    return F.pmod(F.xxhash64("kind", "prefix"), F.lit(EDGE_BUCKETS)).cast("int")
+
+
+def add_edges(edges: DataFrame, edge_store: str) -> None:
+    """Add links to a stored edge table: Parquet by catalog bucket, where repeated links count once."""
+    rows = edges.withColumn("edge_bucket", _edge_bucket())
+    (rows.repartition("edge_bucket", F.pmod(F.xxhash64("target"), F.lit(EDGE_FILES)))
+     .write.mode("append").partitionBy("edge_bucket").parquet(edge_store))
+
+
+def stored_edges(spark: SparkSession, edge_store: str, touched: DataFrame | None = None) -> DataFrame:
+    """Links of a stored edge table; with ``touched`` catalogs only their partitions are read."""
+    rows = spark.read.schema("kind string, prefix string, parent string, target string, edge_bucket int").parquet(edge_store)
+    if touched is not None:
+        buckets = [r[0] for r in touched.select(_edge_bucket()).distinct().collect()]
+        rows = rows.where(F.col("edge_bucket").isin(buckets))
+    return rows.select("kind", "prefix", "parent", "target").distinct()
+
+
 def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_store: str | None = None,
                              output_root: str | None = None, mode: str = "merge",
-                             listing: DataFrame | None = None) -> DataFrame:
+                             listing: DataFrame | None = None, error_root: str | None = None) -> DataFrame:
     """Rewrite only the catalogs that keys changed after ``cutoff`` touch.
 
-    The stored edge table (``edge_store``, Parquet) is what earlier runs left; without one it is
-    rebuilt from the inventory rows up to the cut-off.  New edges are merged into it, the touched
-    catalogs are re-rendered from stored plus new links, and, when ``edge_store`` is given, the
-    merged edges are saved beside it (``<edge_store>_next``) as the next version.
-    ``mode='replace'`` renders touched catalogs from the new links only.  Without a cut-off the
-    start of the month of the latest inventory change is used.  ``listing`` stands in for the
+    The links that earlier runs left are in the edge table ``edge_store``; the first run makes it from the
+    inventory rows up to the cut-off.  Later runs read the rows after the cut-off and the partitions of touched
+    catalogs, and add their new links once the catalogs are written.  Without an edge table the old links come
+    from the inventory each time.  ``mode='replace'`` renders touched catalogs from the new links only.  Without a
+    cut-off the start of the month of the latest inventory change is used.  ``listing`` stands in for the
     inventory table.
+
+    Catalogs that cannot be written go to ``error_root`` when given and are an error: the edge table then stays as
+    it was, and a run with the same cut-off makes up for them.
     """
     if mode not in ("merge", "replace"):
         raise ValueError("mode must be 'merge' or 'replace'")
@@ -201,23 +228,28 @@ def catalog_tree_incremental(spark: SparkSession, root: str, cutoff=None, edge_s
     site = Site.load(spark, root)
     if cutoff is None:
         cutoff = default_cutoff(spark, root)
-    selected = ops.product_yaml_filter(inventory_scan(spark, root, listing=listing), reg)
-    keyed = cut_lineage(ops.catalog_prefixes(selected, reg, keep=("last_modified",)).withColumn(
-        "_new", F.coalesce(F.col("last_modified") > parse_utc_literal(cutoff), F.lit(False))))
-    new_edges = ops.catalog_edges(keyed.filter(F.col("_new")))
-    if edge_store:
-        stored = spark.read.parquet(edge_store)
-    else:
-        stored = ops.catalog_edges(keyed.filter(~F.col("_new")))
-    touched = new_edges.select("kind", "prefix").distinct()
-    merged = new_edges if mode == "replace" else stored.unionByName(new_edges).distinct()
-    if edge_store:
-        stored.unionByName(new_edges).distinct().write.mode("errorifexists").parquet(edge_store.rstrip("/") + "_next")
-    scope = cut_lineage(merged.join(touched, ["kind", "prefix"], "left_semi"))
-    docs = _documents_from_edges(scope, products, reg, site)
+
+    def edges(rows: DataFrame) -> DataFrame:
+        return ops.catalog_edges(ops.catalog_prefixes(ops.product_yaml_filter(rows, reg), reg))
+
+    def old_edges() -> DataFrame:
+        return edges(inventory_scan(spark, root, listing=listing).filter(F.col("last_modified") <= parse_utc_literal(cutoff)))
+
+    new = cut_lineage(edges(inventory_scan(spark, root, modified_after=cutoff, listing=listing)))
+    touched = new.select("kind", "prefix").distinct()
+    if edge_store and not folder_exists(spark, edge_store):
+        add_edges(old_edges(), edge_store)
+    old = stored_edges(spark, edge_store, touched) if edge_store else old_edges()
+    merged = new if mode == "replace" else old.unionByName(new).distinct()
+    docs = _documents_from_edges(merged.join(touched, ["kind", "prefix"], "left_semi"), products, reg, site)
     if output_root:
         docs = cut_lineage(docs)
-        write_tree(docs, output_root)
+        failed = write_tree(docs, output_root, f"{error_root}/write_errors" if error_root else None)["failed"]
+        if failed:
+            raise OSError(f"{failed} catalogs could not be written below {output_root}")
+    if edge_store:
+        docs = docs if output_root else cut_lineage(docs)
+        add_edges(new.join(old, [new[c].eqNullSafe(old[c]) for c in new.columns], "left_anti"), edge_store)
     return docs
 
 

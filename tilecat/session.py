@@ -65,6 +65,12 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "/", uri)))
 
 
+def folder_exists(spark: SparkSession, address: str) -> bool:
+    """Whether there is anything at an address that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Fewest partitions of CPU-heavy Python stages: the shuffle partition setting, at least two per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)

@@ -1,10 +1,10 @@
 """A table of current STAC items keyed by (bucket, item_key), upserted from event batches.
 
-Each merge reads the current version, combines it with the batch's converted items and writes
-the next version beside it, named with the batch id, which makes a repeated merge a no-op.
-Combining is order-free (min, max, sum, and the item columns of the latest announcement), so
-any split of the events into batches, in any order, gives the same table.  Error records are
-never merged, so they cannot delete a row.
+The table is two folders of Parquet files, both partitioned by a hash of the dataset's bucket and key:
+``announced`` has a row for every message delivery that named a dataset, and ``items`` has the current
+items.  A merge reads and replaces the partitions of its own datasets only.  Deliveries are told
+apart by message, so a batch merged again, or events split into other batches, give the same table.
+Datasets that do not convert keep the item they had.
 """
 
 from __future__ import annotations
@@ -14,112 +14,77 @@ from pyspark.sql import functions as F
 
 from tilecat.functions.registry import Registry
 from tilecat.functions.site import Site
+from tilecat.operators.catalog import dataset_key_test
 from tilecat.plans.items import items_of_events
-from tilecat.session import new_work_dir
+from tilecat.session import cut_lineage, folder_exists, new_work_dir
+from tilecat.sources.dataset_docs import KEY_BUCKET, key_bucket
 from tilecat.sources.events import decode_events
 from tilecat.sources.tables import read_table
 
-TABLE_COLUMNS = ["bucket", "item_key", "key", "id", "datetime", "parent_href", "first_seen", "last_seen",
-                 "deliveries", "body"]
-TABLE_SCHEMA = ("bucket string, item_key string, key string, id string, datetime string, parent_href string, "
-                "first_seen timestamp, last_seen timestamp, deliveries bigint, body string")
+#: Partitions of a table; a table keeps the number it was made with.
+PARTITIONS = 64
 
+ITEM = "bucket string, item_key string, key string, id string, datetime string, parent_href string"
+TABLE_SCHEMA = f"{ITEM}, first_seen timestamp, last_seen timestamp, deliveries bigint, body string"
+ANNOUNCED = "bucket string, key string, message_id string, receive_count int, received_at timestamp, copies bigint"
 
-class _Store:
-    """Versions of the table: ``v=<n>.<batch id>`` folders, each committed with ``_SUCCESS``.
 
-    A version records the batch that produced it in its own name, so "was this batch applied?"
-    is answered by the committed folders alone and a crash between steps cannot double-apply.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[tuple[int, str]]:
-        p = self._Path(self.root)
-        if not self.fs.exists(p):
-            return []
-        out = []
-        for st in self.fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and "." in name and self.fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                number, batch = name[2:].split(".", 1)
-                out.append((int(number), batch))
-        return sorted(out)
-
-    def path(self, version: int, batch_id: str) -> str:
-        return f"{self.root}/v={version:08d}.{batch_id}"
+def _partitions(spark: SparkSession, folder: str, schema: str, chosen: list[int] | None = None) -> DataFrame:
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, {KEY_BUCKET} int").parquet(folder)
+    return (rows if chosen is None else rows.where(F.col(KEY_BUCKET).isin(chosen))).drop(KEY_BUCKET)
 
-    def applied(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b in self.versions())
 
-    def current(self) -> DataFrame:
-        v = self.versions()
-        if not v:
-            return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path(*v[-1]))
+def _replace_partitions(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the partitions that ``rows`` belong to in place of the old ones; returns the rows as written."""
+    rows = cut_lineage(rows)
+    (rows.withColumn(KEY_BUCKET, key_bucket(F.col("bucket"), F.col("key"), PARTITIONS)).repartition(KEY_BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KEY_BUCKET).parquet(folder))
+    return rows
 
 
-def item_updates(items: DataFrame) -> DataFrame:
-    """Converted item rows in table shape."""
-    return items.filter(F.col("status") == "converted").select(*TABLE_COLUMNS)
+def current_items(spark: SparkSession, table_root: str) -> DataFrame:
+    """The rows of an item table."""
+    return _partitions(spark, f"{table_root}/items", TABLE_SCHEMA)
 
 
-def merge_items(spark: SparkSession, table_root: str, updates: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert ``updates`` (table-shaped rows) into the table; a batch id is applied at most once.
+def merge_events(spark: SparkSession, table_root: str, messages: DataFrame, tables_root: str) -> None:
+    """Convert the datasets that queue messages announce and upsert their items.
 
-    Batch ids name folders, so they may hold letters, digits, '-' and '_' only.
+    Rows of one message and delivery are copies; as one batch has them together, each of them counts.
     """
-    if not batch_id or not all(c.isalnum() or c in "-_" for c in batch_id):
-        raise ValueError("batch_id may hold letters, digits, '-' and '_' only")
-    store = _Store(spark, table_root)
-    if store.applied(batch_id):
-        return store.current()
-    combined = store.current().unionByName(updates.select(*TABLE_COLUMNS))
-    merged = combined.groupBy("bucket", "item_key").agg(
-        F.max_by(F.struct("key", "id", "datetime", "parent_href", "body"),
-                 F.struct("last_seen", "body")).alias("_item"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.sum("deliveries").alias("deliveries"),
-    ).select("bucket", "item_key", "_item.key", "_item.id", "_item.datetime", "_item.parent_href",
-             "first_seen", "last_seen", F.col("deliveries").cast("bigint"), "_item.body")
-    versions = store.versions()
-    nxt = (versions[-1][0] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(store.path(nxt, batch_id))
-    return spark.read.schema(TABLE_SCHEMA).parquet(store.path(nxt, batch_id))
-
-
-def merge_events(spark: SparkSession, table_root: str, messages: DataFrame, tables_root: str,
-                 batch_id: str) -> DataFrame:
-    """Convert a batch of queue messages and upsert its items into the table."""
-    registry = Registry.load(spark, tables_root)
-    site = Site.load(spark, tables_root)
-    items = items_of_events(decode_events(messages), read_table(spark, tables_root, "dataset_docs"), registry, site)
-    return merge_items(spark, table_root, item_updates(items), batch_id)
-
-
-def content_id(messages: DataFrame) -> str:
-    """A batch id that equal sets of messages share, in whatever order they come."""
-    row = F.xxhash64(*messages.columns)
-    n, total, mixed = messages.agg(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.bit_xor(F.xxhash64(row))).first()
-    return f"{n}-{int(total) % (1 << 64):016x}-{mixed % (1 << 64):016x}" if n else "empty"
+    registry, site = Registry.load(spark, tables_root), Site.load(spark, tables_root)
+    records = decode_events(messages)
+    records = cut_lineage(records.where(F.col("reason").isNull() & dataset_key_test(F.col("key"), registry)))
+    chosen = [r[0] for r in records.select(key_bucket(F.col("bucket"), F.col("key"), PARTITIONS)).distinct().collect()]
+    if not chosen:
+        return
+    delivery = ["bucket", "key", "message_id", "receive_count"]
+    new = records.groupBy(*delivery).agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+    known = _partitions(spark, f"{table_root}/announced", ANNOUNCED, chosen)
+    announced = _replace_partitions(known.unionByName(new).groupBy(*delivery).agg(
+        F.min("received_at").alias("received_at"), F.max("copies").alias("copies")), f"{table_root}/announced")
+    seen = announced.groupBy("bucket", "key").agg(
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"), F.sum("copies").alias("deliveries"))
+
+    columns = ["bucket", "item_key", "key", "id", "datetime", "parent_href", "body"]
+    items = items_of_events(records, read_table(spark, tables_root, "dataset_docs"), registry, site)
+    items = cut_lineage(items.where("status = 'converted'").select(*columns))
+    old = _partitions(spark, f"{table_root}/items", TABLE_SCHEMA, chosen).select(*columns)
+    merged = old.join(items.select("bucket", "key"), ["bucket", "key"], "left_anti").select(*columns).unionByName(items)
+    order = [c.split()[0] for c in TABLE_SCHEMA.split(", ")]
+    _replace_partitions(merged.join(seen, ["bucket", "key"]).select(*order), f"{table_root}/items")
 
 
 def item_table_upsert(spark: SparkSession, root: str, table_root: str | None = None, batches: int = 1) -> DataFrame:
     """Upsert the items announced by all queued events into the item table.
 
     The events are merged in ``batches`` slices (by message id) to bound the size of each merge;
-    with no ``table_root`` a fresh table is created in the shared work folder.  A slice is named by
-    its content, so merging the same events into a table again changes nothing.
+    with no ``table_root`` a fresh table is created in the shared work folder.
     """
     table_root = table_root or new_work_dir(spark, "item-table")
     events = read_table(spark, root, "object_events")
-    result = None
     for i in range(batches):
-        part = events.filter(F.pmod(F.xxhash64("message_id"), F.lit(batches)) == i) if batches > 1 else events
-        result = merge_events(spark, table_root, part, root, content_id(part))
-    return result
+        merge_events(spark, table_root, events.filter(F.pmod(F.xxhash64("message_id"), F.lit(batches)) == i), root)
+    return current_items(spark, table_root)
