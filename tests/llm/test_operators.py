@@ -81,7 +81,8 @@ def test_near_duplicates_match_pairwise_comparison(spark):
 
 
 def test_copies_share_a_group_and_keep_other_columns(documents, rows, nothing):
-    got = simhash.near_duplicates(documents).collect()
+    got = simhash.near_duplicates(documents.withColumn("bits", F.lit("own"))).collect()
+    assert {r.bits for r in got} == {"own"}
     assert len(got) == len(rows)
     by_text = {}
     for i, text, *_ in rows:
@@ -207,6 +208,26 @@ def test_licenses_are_found_whole_and_changed(spark):
     assert (got[3].n_words, got[3].phrases, got[3].notices) == (0, [], [])
 
 
+def test_related_licenses_are_told_apart(spark):
+    made = {label: f"some words before {text} and after" for label, text in licenses.NOTICES.items()}
+    df = spark.createDataFrame(list(made.items()), "doc_id string, text string")
+    for r in licenses.scan_licenses(df).collect():
+        assert [n.label for n in r.notices] == [r.doc_id] and r.notices[0].share == 1
+
+
+def test_a_repeated_run_counts_once():
+    words = "one two three four five x a b c d e y one two three four five z one two three four five".split()
+    automaton = licenses.TemplateAutomaton({}, {"n": " ".join(words)})
+    assert automaton.notices(automaton.scan([w.encode() for w in words[:5]])[1]) == []
+    assert automaton.notices(automaton.scan([w.encode() for w in words])[1]) == [("n", 0, len(words), 1.0)]
+
+
+def test_poor_texts_are_not_good_without_good_examples():
+    features = [np.array([i % 7, 10 + i % 2], np.int32) for i in range(200)]
+    model = quality.fit_grades(features, np.array([i % 2 for i in range(200)]))
+    assert len(model.thresholds) == 2 and all(model.above(f)[-1] < 0.5 for f in features)
+
+
 def test_phrases_match_brute_force():
     automaton = licenses.TemplateAutomaton({"a b": "x", "b a b": "y", "b": "z"}, {"n": "a b a b b a c a b"})
     rng = random.Random(4)

@@ -40,6 +40,12 @@ NOTICES = {
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or
         (at your option) any later version.""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License,
+        or (at your option) any later version.""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+        License, or (at your option) any later version.""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: Redistributions of source code must retain the above
         copyright notice, this list of conditions and the following disclaimer.""",
@@ -48,12 +54,20 @@ NOTICES = {
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all
         copies.""",
-    "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
         modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
         compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+#: The Creative Commons licences differ in one part of their notice.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution", "cc-by-sa": "Attribution-ShareAlike", "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES |= {label: f"This work is licensed under a Creative Commons {name} 4.0 International License."
+            for label, name in CREATIVE_COMMONS.items()}
+
 #: Shortest run of words that counts as part of a notice.
 MIN_RUN = 5
 #: Most words of other text between two parts of one notice.
@@ -160,25 +174,39 @@ class TemplateAutomaton:
         return found, runs
 
     def notices(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chain runs into spans (label, first word, end, share of the notice repeated)."""
+        """Chain runs into spans (label, first word, end, share of the notice repeated).
+
+        Related licences share most of their words.  Of spans that overlap, the one that repeats most words counts,
+        of equal ones the one with the larger share of its notice.
+        """
         open_chains: dict[int, list[int]] = {}
         closed = []
         for state, start, end in runs:
+            places: dict[int, list[int]] = {}
             for t, t_end in sorted(self.states[state].ends):
-                if t < self.n_phrases:
-                    continue
+                if t >= self.n_phrases:
+                    places.setdefault(t, []).append(t_end)
+            for t, t_ends in places.items():
                 chain = open_chains.get(t)
-                if chain and start - chain[1] > MAX_GAP or chain and t_end <= chain[2] and start >= chain[1]:
+                # a notice may hold the run several times; it counts once, at the next place in order
+                later = next((e for e in t_ends if e > chain[2]), None) if chain else None
+                if chain and later is None and start < chain[1]:
+                    continue
+                if chain and (later is None or start - chain[1] > MAX_GAP):
                     closed.append((t, *open_chains.pop(t)))
                     chain = None
                 if chain is None:
-                    open_chains[t] = [start, end, t_end, end - start]
-                elif t_end > chain[2]:
-                    chain[3] += min(end - start, t_end - chain[2])
-                    chain[1:3] = end, t_end
+                    open_chains[t] = [start, end, t_ends[0], end - start]
+                else:
+                    chain[3] += max(min(end - max(start, chain[1]), later - chain[2]), 0)
+                    chain[1:3] = max(end, chain[1]), later
         closed += [(t, *chain) for t, chain in open_chains.items()]
-        spans = [(self.labels[t], start, end, covered / len(self.templates[t])) for t, start, end, _, covered in closed]
-        return sorted(s for s in spans if s[3] >= MIN_SHARE)
+        spans = [(-covered, -covered / len(self.templates[t]), self.labels[t], start, end) for t, start, end, _, covered in closed]
+        best: list[tuple[str, int, int, float]] = []
+        for _, share, label, start, end in sorted(s for s in spans if -s[1] >= MIN_SHARE):
+            if all(end <= other[1] or start >= other[2] for other in best):
+                best.append((label, start, end, -share))
+        return sorted(best)
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,

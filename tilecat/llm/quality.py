@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from tilecat.llm.texts import map_texts, read_documents
 
+#: The grade of good texts; see :func:`grades_of`.
+BEST_GRADE = 2
 #: Most rated texts the model is fitted on; those with the smallest hash of their id are taken.
 FIT_ROWS = 10_000
 #: Weights are kept for this many feature hashes.
@@ -67,12 +69,16 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[features].sum(), -50, 50)))
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-4, rounds: int = 300) -> GradeModel:
-    """Fit weights and thresholds by full gradient steps on the penalised likelihood."""
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-4, rounds: int = 300,
+               best: int = BEST_GRADE) -> GradeModel:
+    """Fit weights and thresholds by full gradient steps on the penalised likelihood.
+
+    There is a threshold below each grade up to ``best``, whether or not a text has it.
+    """
     sizes = np.array([len(f) for f in features])
     columns, rows = np.concatenate(features), np.repeat(np.arange(len(features), dtype=np.int32), sizes)
     texts = np.bincount(columns, minlength=HASHES)
-    n, levels = len(grades), int(grades.max(initial=1))
+    n, levels = len(grades), max(best, int(grades.max(initial=1)))
     above = (grades[:, None] > np.arange(levels)).astype(float)
     telling = np.zeros(HASHES, bool)
     for higher in above.T:

@@ -115,7 +115,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     empty texts have fingerprint zero and are linked like others; null ids take no part in the
     smallest id.  Repeated rows stay.
     """
-    fields = [T.StructField("bits", T.LongType())]
+    fields = [T.StructField("_bits_of_text", T.LongType())]
 
     def one(text: bytes) -> tuple:
         value = fingerprint(text, shingle_words)
@@ -123,15 +123,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
     rows = without(documents, ["fingerprint", "component_id"])
     marked = stored(map_texts(rows, fields, lambda: one, keep_text=False), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    distinct = stored(marked.groupBy(F.col("_bits_of_text").alias("bits")).agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     parts = connected_components(close_fingerprints(distinct)).withColumnRenamed("node", "bits")
     linked = distinct.join(parts, "bits")
     first = linked.groupBy("component").agg(F.min("first_id").alias("component_first"))
     of_bits = distinct.join(linked.join(first, "component").select("bits", "component_first"), "bits", "left").select(
         "bits", F.coalesce("component_first", "first_id").alias("component_id"))
-    kept = [f"`{c}`" for c in marked.columns if c != "bits"]
-    return marked.join(of_bits, "bits").select(
-        *kept, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    kept = [marked[f"`{c}`"] for c in marked.columns if c != "_bits_of_text"]
+    return marked.join(of_bits, marked["_bits_of_text"] == of_bits["bits"]).select(
+        *kept, F.lower(F.lpad(F.hex("_bits_of_text"), 16, "0")).alias("fingerprint"), of_bits["component_id"])
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
