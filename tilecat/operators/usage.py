@@ -17,10 +17,14 @@ NONE_TEXT = "<none>"
 BLANK_TEXT = " "
 
 
+def is_raster(key: Column) -> Column:
+    """Whether a key ends in ``.TIF``, ``.tif`` or ``.tiff`` exactly."""
+    return F.endswith(key, F.lit(".TIF")) | F.endswith(key, F.lit(".tif")) | F.endswith(key, F.lit(".tiff"))
+
+
 def raster_filter(entries: DataFrame) -> DataFrame:
-    """Entries of raster files: folders ending in ``.TIF``, ``.tif`` or ``.tiff`` exactly."""
-    f = F.col("folder")
-    return entries.filter(F.endswith(f, F.lit(".TIF")) | F.endswith(f, F.lit(".tif")) | F.endswith(f, F.lit(".tiff")))
+    """Entries of raster files."""
+    return entries.filter(is_raster(F.col("folder")))
 
 
 def monthly_totals(entries: DataFrame, months: DataFrame) -> DataFrame:
