@@ -13,6 +13,7 @@ only the first by name counts, so repeating a batch, even at the same time, chan
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from functools import lru_cache
 from urllib.parse import quote
@@ -26,27 +27,36 @@ from tilecat.session import new_work_dir
 
 #: How a text is split before its bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that no split may look back over: a run this long would exhaust the matcher's stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 KEYS = ("source", "lang", "tokenizer_version")
 DELTA = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long"
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(ranks: bytes):
+@lru_cache(maxsize=4)
+def byte_encoding(ranks: bytes, split: str = SPLIT):
     """The byte-level encoding of a rank file, made once in each Python worker."""
     from tiktoken import Encoding
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
+    return Encoding("byte-bpe", pat_str=split, special_tokens={},
                     mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_count(text: str, ranks: bytes) -> int:
+    """Tokens of a text.  Long white space is counted apart, without its last character, which the next word takes."""
+    encode, total, at = byte_encoding(ranks).encode_ordinary, 0, 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+        stop = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encode(text[at:run.start()])) + len(byte_encoding(ranks, r"\s+").encode_ordinary(text[run.start():stop]))
+        at = stop
+    return total + len(encode(text[at:]))
+
+
 def count_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``n_tokens`` to documents with a text; null and empty texts have none."""
-    def start():
-        encoding = byte_encoding(ranks)
-        return lambda text: (len(encoding.encode_ordinary(text.decode())),)
-
-    return map_texts(documents, [T.StructField("n_tokens", T.LongType())], start, keep_text=False)
+    return map_texts(documents, [T.StructField("n_tokens", T.LongType())],
+                     lambda: lambda text: (token_count(text.decode(), ranks),), keep_text=False)
 
 
 def token_delta(changes: DataFrame, ranks: bytes, version: str) -> DataFrame:
