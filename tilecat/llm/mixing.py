@@ -44,6 +44,12 @@ def source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+def sizes_of(documents: DataFrame, *more: Column) -> DataFrame:
+    """What the mix needs to know of each document: ``doc_id``, ``text_hash``, ``key`` (source) and ``size`` in words."""
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), source_key().alias("key"),
+                            word_count().alias("size"), *more)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, mix_share: float = MIX_SHARE,
                    max_copies: int = MAX_COPIES) -> DataFrame:
     """``key``, ``source_size`` and ``target`` of each source.
@@ -106,8 +112,11 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
 
 
 def with_draws(rows: DataFrame, max_copies: int) -> DataFrame:
-    """Add the ``whole`` part of each rate and the place (``draw``, 0 to 1) in the order for one more copy."""
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
+    """Add the ``whole`` part of each rate and the place (``draw``, 0 to 1) in the order for one more copy.
+
+    Only rows that agree in id and text share a place, and are then taken or left together.
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text_hash"), 11) + 0.5) / float(1 << 53)
     part = F.col("rate") - F.floor("rate")
     return rows.withColumn("rate", rate(max_copies)).withColumns({
         "whole": F.when(F.col("size") > 0, F.floor("rate")).otherwise(0),
@@ -141,7 +150,7 @@ def _fill(sizes: DataFrame, state: DataFrame, max_copies: int) -> DataFrame:
 
 def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, mix_share: float = MIX_SHARE,
              max_copies: int = MAX_COPIES) -> DataFrame:
-    """What decides the copies of each source's documents, from ``key``, ``doc_id`` and ``size`` of all documents."""
+    """What decides the copies of each source's documents, from the ``sizes_of`` all documents."""
     state = balance(sizes, source_targets(sizes, weights, mix_share, max_copies), max_copies)
     whole = with_draws(sizes.join(state, "key"), max_copies).groupBy("key").agg(
         F.sum(F.col("whole") * F.col("size")).alias("whole_words"))
@@ -154,11 +163,11 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, mix_share: fl
 
 
 def apply_mix(rows: DataFrame, plan: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
-    """Add ``source_size``, ``target``, ``copies`` and ``taken`` words to rows with ``doc_id``, ``key`` and ``size``."""
+    """Add ``source_size``, ``target``, ``copies`` and ``taken`` words to the ``sizes_of`` documents."""
     decided = with_draws(rows.join(plan, "key"), max_copies).withColumn(
         "copies", (F.col("whole") + drawn().cast("int")).cast("int"))
     return decided.withColumn("taken", F.col("copies") * F.col("size")).drop(
-        "key", "whole", "draw", "turns", "room", "tilt", "mean_size", "full")
+        "key", "text_hash", "whole", "draw", "turns", "room", "tilt", "mean_size", "full")
 
 
 def mix_sources(documents: DataFrame) -> DataFrame:
@@ -167,8 +176,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     The result has the columns of ``documents``, with one row for each copy.  Documents without
     words are left out, documents without a source are a source of their own.
     """
-    packed = documents.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
-    sized = packed.select("doc_id", source_key().alias("key"), word_count("row.text").alias("size"), "row")
+    sized = sizes_of(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     plan = plan_mix(stored(sized.drop("row"), "sizes"))
     copies = apply_mix(sized, plan).where("copies > 0")
     return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
@@ -176,5 +184,5 @@ def mix_sources(documents: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, with the size and target of its source."""
-    sizes = stored(read_documents(spark, folder).select("doc_id", source_key().alias("key"), word_count().alias("size")), "sizes")
+    sizes = stored(sizes_of(read_documents(spark, folder)), "sizes")
     return apply_mix(sizes, plan_mix(sizes)).select("doc_id", "size", "source_size", "target", "taken", "copies")
