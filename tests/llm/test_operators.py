@@ -10,6 +10,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,12 +58,21 @@ def test_repeated_passages_match_brute_force(documents, rows):
         w = (text or "").split()
         gone = {p for j in range(len(w) - 49) if i is not None and first[tuple(w[j:j + 50])] < i for p in range(j, j + 50)}
         want.append((str(i), len(w), len(gone), " ".join(x for p, x in enumerate(w) if p not in gone) if gone else text))
-    clashing = documents.withColumn("n_words", F.lit("old"))
+    clashing = documents.withColumns({c: F.lit("old") for c in ("n_words", "_places", "_id", "mark", "text_hash", "shard")})
     got = [(str(r.doc_id), r.n_words, r.n_removed, r.text) for r in passages.remove_repeats(clashing).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert any(x[2] for x in got)
 
 
+def test_automata_are_the_source_of_repeated_places(documents, monkeypatch):
+    assert passages.repeated_places(documents, 30).where("places IS NOT NULL").count() > 0
+    # phrases that occur nowhere: what the naming step knows must not be enough
+    monkeypatch.setattr(passages, "_phrase_words", lambda batches: (
+        pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["no such phrase"])], names=["phrase", "phrase_words"])
+        for _ in batches))
+    assert passages.repeated_places(documents, 30).where("places IS NOT NULL").count() == 0
+
+
 def test_near_duplicates_match_pairwise_comparison(spark):
     rng = np.random.default_rng(3)
     bits = [int(x) for x in rng.integers(0, 1 << 62, 40)]
@@ -98,7 +108,7 @@ def test_copies_share_a_group_and_keep_other_columns(documents, rows, nothing):
 
 
 def test_mix_reaches_its_targets(spark, documents, nothing):
-    sizes = documents.select("doc_id", mixing.source_key().alias("key"), mixing.word_count().alias("size"))
+    sizes = mixing.sizes_of(documents)
     got = mixing.apply_mix(sizes, mixing.plan_mix(sizes)).collect()
     total = sum(r["size"] for r in got)
     assert abs(sum({r.target for r in got}) - 1.5 * total) < 1e-3 * total
@@ -111,6 +121,42 @@ def test_mix_reaches_its_targets(spark, documents, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_parts_rows_of_one_id_and_size(spark):
+    rows = [(None, f"one two three {i}", None, "a" if i % 3 else "b", None) for i in range(900)]
+    sizes = mixing.sizes_of(spark.createDataFrame(rows, COLUMNS))
+    totals = mixing.apply_mix(sizes, mixing.plan_mix(sizes)).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(totals) == 2 and all(abs(r.taken - r.target) <= 0.02 * r.target for r in totals)
+
+
+def _with_settings(model: bytes, field: int, settings: bytes) -> bytes:
+    """A model with some settings replaced: later fields of a message win."""
+    size, length = len(settings), b""
+    while size > 127:
+        length, size = length + bytes([size & 127 | 128]), size >> 7
+    return model + bytes([field << 3 | 2]) + length + bytes([size]) + settings
+
+
+def test_character_map_matches_the_library():
+    from sentencepiece import SentencePieceNormalizer
+
+    plain = tokenizer_file("piece_bpe_32k.model", None)
+    mapped = _with_settings(plain, 3, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+    squeezed = _with_settings(mapped, 3, b"\x20\x01")
+    models = [plain, mapped, squeezed, _with_settings(squeezed, 2, b"\xc0\x01\x01"), _with_settings(plain, 3, b"\x18\x00")]
+    rng = random.Random(7)
+    for own in map(pieces.PieceCodec, models):
+        for _ in range(600):
+            text = "".join(rng.choice([*" ab\u3000é ﬁ①Ǻé漢🙂▁\t\x01ｱﾞ", "  ", "the "]) for _ in range(rng.randint(0, 20)))
+            normal, origin = own.map.normalise(text)
+            want, came_from = own.model.normalize(text, with_offsets=True)
+            assert normal == want and origin[:len(normal)] == list(came_from)[:len(normal)]
+            ids, ends = (np.frombuffer(x, np.uint32) for x in own.encode(text))
+            assert ids.tolist() == own.model.encode(text, add_bos=True, add_eos=True)
+            assert len(ends) == len(ids) and (np.diff(ends.astype(int)) >= 0).all()
+    ids, ends = (np.frombuffer(x, np.uint32) for x in pieces.PieceCodec(mapped).encode("ﬁ ①"))
+    assert ends[-1] == len("ﬁ ①".encode()) and set(ends.tolist()) <= {0, 3, 4, 7}
+
+
 def test_pieces_match_the_library_and_cover_the_source(documents, rows):
     model = tokenizer_file("piece_bpe_32k.model", None)
     own = pieces.codec(model)
@@ -155,6 +201,14 @@ def test_word_encoder_equals_whole_text_encoding():
             text, add_special_tokens=False).ids
 
 
+def test_long_white_space_is_counted_like_any_other():
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", None)
+    encode = token_counts.byte_encoding(ranks).encode_ordinary
+    for text in ("a" + " " * 20000 + "b c", "\n" * 15000, "x \t" + "\t " * 9000 + "\n12", " " * 12000 + "é" + " " * 12000):
+        assert token_counts.token_count(text, ranks) == len(encode(text))
+    assert token_counts.token_count("a" + " " * 2_000_000 + "b", ranks) == 2_000_001
+
+
 def test_token_totals_follow_signed_changes(spark, documents):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", None)

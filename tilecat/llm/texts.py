@@ -43,6 +43,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, fields: list[T.StructField], start: Callable[[], Callable[[bytes], tuple]],
               text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``fields`` computed from the UTF-8 bytes of each text; null counts as empty.
