@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilecat.operators import usage as ops
 from tilecat.session import cut_lineage
 from tilecat.sinks.csv import publish_single_csv
-from tilecat.sources.reports import archive_pages, flatten_reports, newest_good_snapshots
+from tilecat.sources.reports import flatten_reports, newest_good_snapshots, update_archive
 from tilecat.sources.tables import read_table
 from tilecat.sources.tile_grid import scan_grid
 
@@ -130,14 +130,15 @@ def usage_monthly_report(spark: SparkSession, root: str, csv_path: str | None =
                          archive_root: str | None = None) -> DataFrame:
     """The geolocated monthly download table of raster files for every completed month.
 
-    With ``archive_root`` the newest good snapshots are archived first; with ``csv_path`` the
+    With ``archive_root`` the archive there takes over new snapshots first; with ``csv_path`` the
     table is published as one CSV with one header, ordered by month then folder, written in
     full under a temporary name before it appears at ``csv_path``.  A one-space value is kept
     as written.  Fails with a clear error when fewer than two months exist.
     """
-    pages = newest_good_snapshots(read_table(spark, root, "access_reports"))
+    reports = read_table(spark, root, "access_reports")
+    pages = newest_good_snapshots(reports)
     if archive_root:
-        archive_pages(pages, archive_root)
+        update_archive(reports, archive_root)
     report = monthly_report(pages, read_table(spark, root, "tile_grid"))
     if csv_path:
         out = report.orderBy("month", "folder").select(

@@ -5,40 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilecat.session import broadcast_if_small
+from tilecat.session import broadcast_if_small, cut_lineage, folder_exists, new_work_dir
 from tilecat.sources.tables import read_table
 
 FILES_SCHEMA = "Files map<string, string>"
-
+ARCHIVE_COLUMNS = ["report_key", "period_kind", "period", "fetched_at", "page_id", "body"]
+ARCHIVE_SCHEMA = "report_key string, fetched_at timestamp, page_id long, body string, period_kind string, period string"
 
 #: Most files, and so writing tasks, of one archived period.
 ARCHIVE_FILES = 16
 
 
-def newest_good_snapshots(reports: DataFrame) -> DataFrame:
-    """Pages of the newest fully successful snapshot of every report key.
+def newest_fetches(reports: DataFrame) -> DataFrame:
+    """``report_key`` and ``fetched_at`` of the newest fully successful snapshot of every report.
 
     A snapshot is the pages sharing ``report_key`` and ``fetched_at``; it is good when all of
-    its pages have status 200.  Older or failed snapshots never change the result.  Snapshots are
-    chosen from the narrow columns; page bodies are only read, never shuffled.
+    its pages have status 200.  Older or failed snapshots never change the result, and page bodies
+    are not read.
     """
     snaps = reports.groupBy("report_key", "fetched_at").agg(
         F.min((F.col("http_status") == 200).cast("int")).alias("_good"))
-    newest = snaps.filter(F.col("_good") == 1).groupBy("report_key").agg(F.max("fetched_at").alias("fetched_at"))
-    return reports.join(broadcast_if_small(newest), ["report_key", "fetched_at"], "left_semi").select(
+    return snaps.filter(F.col("_good") == 1).groupBy("report_key").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def pages_of(reports: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The pages of some snapshots; page bodies are only read, never shuffled."""
+    return reports.join(broadcast_if_small(snapshots), ["report_key", "fetched_at"], "left_semi").select(
         "report_key", "period_kind", "period", "fetched_at", "page_id", "body")
 
 
+def newest_good_snapshots(reports: DataFrame) -> DataFrame:
+    """Pages of the newest fully successful snapshot of every report."""
+    return pages_of(reports, newest_fetches(reports))
+
+
 def report_snapshot_archive(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
-    """Newest good snapshot of each weekly and monthly report.
+    """Bring an archive up to date with the newest good snapshot of each weekly and monthly report, and read it.
+
+    Without ``archive_root`` a new archive is made in the shared work folder.
+    """
+    archive_root = archive_root or new_work_dir(spark, "report-archive")
+    update_archive(read_table(spark, root, "access_reports"), archive_root)
+    return read_archive(spark, archive_root)
+
+
+def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Pages of an archive; an archive that nobody has written yet has none."""
+    if not folder_exists(spark, archive_root):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).select(*ARCHIVE_COLUMNS)
+
+
+def update_archive(reports: DataFrame, archive_root: str) -> bool:
+    """Archive the snapshots that are newer than the archived ones; says whether there were any.
 
-    With ``archive_root`` the kept pages are written as Parquet partitioned by period kind and
-    period, replacing only the partitions present in this run.
+    The archive itself tells how far it has come for each report.  Without newer snapshots no page
+    body is read, and otherwise only files fetched since the oldest of them are.  Each period has one
+    report, whose pages are replaced together.
     """
-    kept = newest_good_snapshots(read_table(spark, root, "access_reports"))
-    if archive_root:
-        archive_pages(kept, archive_root)
-    return kept
+    have = read_archive(reports.sparkSession, archive_root).groupBy("report_key").agg(F.max("fetched_at").alias("have"))
+    newer = cut_lineage(newest_fetches(reports).join(have, "report_key", "left").where(
+        "have IS NULL OR fetched_at > have").select("report_key", "fetched_at"))
+    since = newer.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+    if since is None:
+        return False
+    recent = reports.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since)))
+    archive_pages(pages_of(recent, newer), archive_root)
+    return True
 
 
 def archive_pages(pages: DataFrame, archive_root: str) -> None:
