@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tilecat.plans import usage
 from tilecat.sources import reports
+from tilecat.sources.tables import read_table
 
 SCHEMA = ("report_key string, period_kind string, period string, fetched_at timestamp, http_status int, "
           "page_id long, body string")
@@ -46,3 +48,9 @@ def test_no_good_snapshot_leaves_no_archive(spark, tmp_root):
     failed = spark.createDataFrame([page("202601", 1, 1, None, 404)], SCHEMA)
     assert not reports.update_archive(failed, f"{tmp_root}/none")
     assert archived(spark, f"{tmp_root}/none") == []
+
+
+def test_usage_report_brings_the_archive_up_to_date(spark, sf001, tmp_root):
+    usage.usage_monthly_report(spark, sf001, archive_root=f"{tmp_root}/archive")
+    want = reports.newest_good_snapshots(read_table(spark, sf001, "access_reports"))
+    assert archived(spark, f"{tmp_root}/archive") == sorted((r.period, r.page_id, r.body) for r in want.collect())
