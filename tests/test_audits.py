@@ -10,6 +10,7 @@ from urllib.parse import urljoin
 import pytest
 
 from tests.helpers import SITE
+from tilecat.functions.registry import Registry
 from tilecat.functions.site import Site
 from tilecat.plans import audits, catalog, items, root_catalogs
 from tilecat.sources.inventory import DEFAULT_BUCKET, inventory_scan
@@ -94,3 +95,8 @@ def test_written_catalogs_reach_every_collection(spark, sf001, tmp_root):
             with open(f"{tmp_root}/{key}") as f:
                 waiting += [x["href"][len(domain) + 1:] for x in json.load(f)["links"] if x["rel"] == "child"]
     assert {r.catalog_key for r in catalog.collection_documents(spark, sf001).collect()} | {r.catalog_key for r in docs} == reached
+
+
+def test_a_filter_on_items_parses_no_document_again(spark, sf001):
+    plan = items.converted_items(spark, sf001, Registry.load(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan and plan.count("ArrowEvalPython") == 1
