@@ -60,3 +60,15 @@ def test_jobs_run_on_files_and_set_damaged_ones_aside(spark, archive):
 def test_missing_folders_have_no_files(spark, tmp_root):
     for read in (files.document_files, files.report_files, files.grid_files, files.capability_files, files.unreadable_files):
         assert read(spark, tmp_root).count() == 0
+
+
+def test_executors_list_folders_in_rounds(spark, tmp_root):
+    names = {f"objects/b/{i}/{j}/made up {i}.yaml" for i in range(3) for j in range(2)} | {"objects/top.yaml"}
+    for name in names | {"objects/_hidden/a.yaml", "objects/.a.yaml", "objects/b/other.txt"}:
+        os.makedirs(os.path.dirname(f"{tmp_root}/{name}"), exist_ok=True)
+        with open(f"{tmp_root}/{name}", "w") as f:
+            f.write("a: 1")
+    for most in (1, 1000):
+        rows = files.list_files(spark, f"{tmp_root}/objects", "*.yaml", most).collect()
+        assert sorted(f"objects/{r.path}" for r in rows) == sorted(names)
+    assert "binaryFile" not in files.read_files(spark, tmp_root, "objects", "*.yaml")._jdf.queryExecution().toString()
